@@ -1,0 +1,24 @@
+"""Joins against small lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, shipped to every executor. Lookups here are bounded
+# by the commune register (a few thousand codes) times the load days; past this
+# the join falls back to a shuffle join, which adaptive execution splits if a
+# key is skewed.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``small`` has at most ``limit`` rows; reads at most limit + 1."""
+    return small.limit(limit + 1).count() <= limit
+
+
+def join_small(large: DataFrame, small: DataFrame, on: Column | list[str] | str,
+               how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` to a lookup, broadcasting the lookup only when it is small."""
+    right = F.broadcast(small) if fits_broadcast(small, limit) else small
+    return large.join(right, on, how)
