@@ -107,6 +107,31 @@ def resolve_city_codes(records: DataFrame, city_hist: DataFrame) -> DataFrame:
         "_code", "name_key", "valid_from", "valid_to")
 
 
+def name_lookup_as_of(city_hist: DataFrame) -> DataFrame:
+    """The lookup after the history's last day, with the day each entry was set."""
+    per_day = (city_hist.where(F.col("name").isNotNull())
+               .groupBy(F.lower("name").alias("name_key"), "created_date")
+               .agg(F.max("id").alias("city_code")))
+    return (per_day.groupBy("name_key")
+            .agg(F.max_by(F.struct("city_code", "created_date"), "created_date").alias("_e"))
+            .select("name_key", F.col("_e.city_code").alias("city_code"),
+                    F.col("_e.created_date").alias("set_on")))
+
+
+def upsert_lookup(previous: DataFrame, day_cities: DataFrame) -> DataFrame:
+    """The lookup after one more load day: names seen that day take that day's code."""
+    today = name_lookup_as_of(day_cities)
+    kept = previous.join(today.select("name_key"), "name_key", "left_anti")
+    return kept.select("name_key", "city_code", "set_on").unionByName(today)
+
+
+def resolve_with_lookup(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Fill ``city_code`` of name-keyed records of one day from that day's lookup."""
+    table = lookup.select(F.col("name_key").alias("_key"), F.col("city_code").alias("_code"))
+    joined = join_small(records, table, F.lower(records["city_name"]) == table["_key"], "left")
+    return joined.withColumn("city_code", F.col("_code")).drop("_key", "_code")
+
+
 # --------------------------------------------------------------------------- stations
 
 def feed_records(raw: DataFrame, feed: StationFeed) -> DataFrame:
@@ -203,3 +228,8 @@ def latest_day(df: DataFrame, column: str = "created_date") -> DataFrame:
     column, the maximum becomes a partition filter of the scan.
     """
     return df.where(F.col(column) == df.select(F.max(column)).scalar())
+
+
+def day_records_from_polls(polls: DataFrame) -> DataFrame:
+    """Per (station, load day), the record of the day's latest poll carrying it."""
+    return latest_per_key(polls, ["id", "created_date"], F.col("fetched_at"))

@@ -6,12 +6,21 @@ tables it needs from ``folder`` and builds its answer lazily.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.plans import pipeline as P
+from velostat.plans import quality as Q
 from velostat.plans import reports as R
 from velostat.plans import star as S
 from velostat.plans.feeds import NANTES, PARIS
 from velostat.plans.model import WarehouseModel
+from velostat.session import fresh_folder
+from velostat.sources import landing as L
+from velostat.sources.tables import FEED_FETCHES, read_raw, read_table
+from velostat.sources.warehouse import Warehouse
+from velostat.plans.sql_views import DEFAULT_WAREHOUSE_SQL, run_sql
 
 
 def _model(spark: SparkSession, folder: str) -> WarehouseModel:
@@ -197,3 +206,120 @@ def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_bikes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of available bikes per city."""
     return R.approx_bikes_quantiles(_model(spark, folder).fact)
+
+
+# ------------------------------------------------------------------ checks
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records without their key, per table and poll."""
+    return Q.null_violations(_model(spark, folder).raws)
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Station keys repeated within one poll."""
+    return Q.duplicate_keys(_model(spark, folder).raws)
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose station or city is missing from its dimension."""
+    m = _model(spark, folder)
+    return Q.orphan_facts(m.fact, m.dim_station, m.dim_city)
+
+
+def run_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence, record count and NULL keys per run and feed."""
+    return Q.run_validation(_model(spark, folder).raws)
+
+
+def poll_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations present, added and dropped per poll of each feed."""
+    return Q.poll_completeness(_model(spark, folder).raws)
+
+
+def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows replaced, inserted and kept by each same-day rerun, per history."""
+    return Q.history_upsert(_model(spark, folder).raws)
+
+
+# ------------------------------------------------------------------ landing
+
+def _fetches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, FEED_FETCHES)
+
+
+def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest successful body per feed, day and page into a fresh store."""
+    store = fresh_folder(spark, "landed")
+    return L.land(spark, _fetches(spark, folder), store)
+
+
+def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of every landed body and whether its feed day may load."""
+    return L.validate_cells(L.landed_cells(_fetches(spark, folder)))
+
+
+def paris_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the landed code-keyed station bodies."""
+    return L.paris_payload_records(L.landed_cells(_fetches(spark, folder)))
+
+
+def nantes_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the landed name-keyed station bodies."""
+    return L.nantes_payload_records(L.landed_cells(_fetches(spark, folder)))
+
+
+def commune_payload_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records of the landed commune register bodies."""
+    return L.commune_payload_records(L.landed_cells(_fetches(spark, folder)))
+
+
+def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records that cannot load, written apart with their reason."""
+    out = fresh_folder(spark, "quarantine")
+    L.payload_quarantine(L.landed_cells(_fetches(spark, folder))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def fetch_success_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Polling health per feed and day."""
+    return L.fetch_success_rates(_fetches(spark, folder))
+
+
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages requested on a day that never landed."""
+    return L.missing_pages(_fetches(spark, folder))
+
+
+# ------------------------------------------------------------------ stored warehouse
+
+def daily_load(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
+    """Load one day (default: the latest) on top of all earlier days; its fact rows.
+
+    The earlier days are written in one set-based pass, then the day itself
+    goes through the daily load with all its checks.
+    """
+    raws = read_raw(spark, folder)
+    days = P.load_days(raws)
+    target = dt.date.fromisoformat(day) if day else days[-1]
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    earlier = [d for d in days if d < target]
+    if earlier:
+        P.seed(spark, raws, wh, earlier[-1])
+    return P.daily_load(spark, raws, wh, target)
+
+
+def backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the warehouse from all raw polls, day by day in order; table sizes."""
+    raws = read_raw(spark, folder)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    P.replay(spark, raws, wh)
+    return P.table_sizes(spark, wh)
+
+
+def warehouse_sql(spark: SparkSession, folder: str, sql: str | None = None) -> DataFrame:
+    """Run SQL over the six warehouse tables registered under their names."""
+    raws = read_raw(spark, folder)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    days = P.load_days(raws)
+    P.seed(spark, raws, wh, days[-1])
+    return run_sql(spark, wh, sql or DEFAULT_WAREHOUSE_SQL)
