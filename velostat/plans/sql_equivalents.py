@@ -356,3 +356,166 @@ SELECT f.station_id, f.city_id, f.created_date,
 FROM fact f LEFT JOIN dim_station s ON s.id = f.station_id
 LEFT JOIN dim_city c ON c.id = f.city_id
 WHERE s.id IS NULL OR c.id IS NULL"""
+
+DAILY_LOAD = _ALL + """
+SELECT * FROM fact WHERE created_date = (SELECT max(CAST(run_at AS DATE)) FROM runs)"""
+
+BACKFILL_REPLAY = _ALL + """
+SELECT 'consolidate_city' AS table_name, count(*) AS "rows" FROM city
+UNION ALL SELECT 'consolidate_station', count(*) FROM station_hist
+UNION ALL SELECT 'consolidate_station_statement', count(*) FROM statement_hist
+UNION ALL SELECT 'dim_city', count(*) FROM dim_city
+UNION ALL SELECT 'dim_station', count(*) FROM dim_station
+UNION ALL SELECT 'fact_station_statement', count(*) FROM fact"""
+
+NULL_VIOLATIONS = """
+SELECT 'paris_station_rows' AS table_name, fetched_at, count(*) AS null_keys
+FROM paris_station_rows WHERE stationcode IS NULL GROUP BY fetched_at
+UNION ALL
+SELECT 'nantes_station_rows', fetched_at, count(*) FROM nantes_station_rows
+WHERE number IS NULL GROUP BY fetched_at
+UNION ALL
+SELECT 'commune_rows', fetched_at, count(*) FROM commune_rows
+WHERE code IS NULL GROUP BY fetched_at"""
+
+DUPLICATE_KEYS = """
+SELECT 'paris_station_rows' AS table_name, fetched_at, stationcode AS station_code,
+       count(*) AS copies, count(DISTINCT p) AS distinct_records
+FROM paris_station_rows p WHERE stationcode IS NOT NULL
+GROUP BY fetched_at, stationcode HAVING count(*) > 1
+UNION ALL
+SELECT 'nantes_station_rows', fetched_at, number, count(*), count(DISTINCT n)
+FROM nantes_station_rows n WHERE number IS NOT NULL
+GROUP BY fetched_at, number HAVING count(*) > 1"""
+
+RUN_VALIDATION = """
+WITH runs AS (
+  SELECT DISTINCT fetched_at AS run_at FROM (
+    SELECT fetched_at FROM commune_rows UNION ALL
+    SELECT fetched_at FROM paris_station_rows UNION ALL
+    SELECT fetched_at FROM nantes_station_rows)
+),
+counts AS (
+  SELECT 'communes' AS feed, fetched_at, count(*) AS records,
+         count(*) FILTER (WHERE code IS NULL) AS null_keys
+  FROM commune_rows GROUP BY fetched_at
+  UNION ALL
+  SELECT 'paris', fetched_at, count(*), count(*) FILTER (WHERE stationcode IS NULL)
+  FROM paris_station_rows GROUP BY fetched_at
+  UNION ALL
+  SELECT 'nantes', fetched_at, count(*), count(*) FILTER (WHERE number IS NULL)
+  FROM nantes_station_rows GROUP BY fetched_at
+)
+SELECT r.run_at, f.feed, coalesce(c.records, 0) AS records,
+       coalesce(c.null_keys, 0) AS null_keys, coalesce(c.records, 0) > 0 AS ok
+FROM runs r CROSS JOIN (VALUES ('communes'), ('paris'), ('nantes')) f(feed)
+LEFT JOIN counts c ON c.fetched_at = r.run_at AND c.feed = f.feed"""
+
+POLL_COMPLETENESS = """
+WITH keys AS (
+  SELECT DISTINCT 'paris' AS feed, fetched_at, stationcode AS k
+  FROM paris_station_rows WHERE stationcode IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'nantes', fetched_at, number FROM nantes_station_rows WHERE number IS NOT NULL
+),
+polls AS (
+  SELECT feed, fetched_at, lag(fetched_at) OVER (PARTITION BY feed ORDER BY fetched_at) AS prev
+  FROM (SELECT DISTINCT feed, fetched_at FROM keys)
+)
+SELECT p.feed, p.fetched_at,
+  (SELECT count(*) FROM keys k WHERE k.feed = p.feed AND k.fetched_at = p.fetched_at) AS stations,
+  (SELECT count(*) FROM keys k WHERE k.feed = p.feed AND k.fetched_at = p.fetched_at
+     AND NOT EXISTS (SELECT 1 FROM keys o WHERE o.feed = p.feed AND o.fetched_at = p.prev
+                     AND o.k = k.k)) AS added,
+  (SELECT count(*) FROM keys o WHERE o.feed = p.feed AND o.fetched_at = p.prev
+     AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.feed = p.feed
+                     AND k.fetched_at = p.fetched_at AND k.k = o.k)) AS dropped
+FROM polls p"""
+
+HISTORY_UPSERT = """
+WITH keys AS (
+  SELECT DISTINCT 'city' AS history, code AS k, fetched_at FROM commune_rows
+  UNION ALL
+  SELECT DISTINCT 'station', 'PARIS-' || stationcode, fetched_at FROM paris_station_rows
+  WHERE stationcode IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'station', 'NANTES-' || number, fetched_at FROM nantes_station_rows
+  WHERE number IS NOT NULL
+),
+runs AS (
+  SELECT history, fetched_at AS run_at,
+         row_number() OVER (PARTITION BY history, CAST(fetched_at AS DATE)
+                            ORDER BY fetched_at) AS n
+  FROM (SELECT DISTINCT history, fetched_at FROM keys)
+),
+effects AS (
+  SELECT r.history, r.run_at,
+    (SELECT count(*) FROM keys k WHERE k.history = r.history AND k.fetched_at = r.run_at
+       AND EXISTS (SELECT 1 FROM keys e WHERE e.history = r.history AND e.k = k.k
+                   AND CAST(e.fetched_at AS DATE) = CAST(r.run_at AS DATE)
+                   AND e.fetched_at < r.run_at)) AS replaced,
+    (SELECT count(*) FROM keys k WHERE k.history = r.history AND k.fetched_at = r.run_at
+       AND NOT EXISTS (SELECT 1 FROM keys e WHERE e.history = r.history AND e.k = k.k
+                   AND CAST(e.fetched_at AS DATE) = CAST(r.run_at AS DATE)
+                   AND e.fetched_at < r.run_at)) AS inserted,
+    (SELECT count(DISTINCT e.k) FROM keys e WHERE e.history = r.history
+       AND CAST(e.fetched_at AS DATE) = CAST(r.run_at AS DATE) AND e.fetched_at < r.run_at
+       AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.history = r.history
+                       AND k.fetched_at = r.run_at AND k.k = e.k)) AS kept
+  FROM runs r WHERE r.n > 1
+)
+SELECT * FROM effects
+UNION ALL
+SELECT 'statement', run_at, replaced, inserted, kept FROM effects WHERE history = 'station'"""
+
+# Latest successful response per feed, day and page.
+_LANDED = """
+landed AS (
+  SELECT feed, CAST(fetched_at AS DATE) AS landing_day, page, fetched_at, fetch_id, body
+  FROM feed_fetches WHERE status = 200
+  QUALIFY row_number() OVER (PARTITION BY feed, CAST(fetched_at AS DATE), page
+                             ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+checked AS (
+  SELECT feed, landing_day, page,
+    CASE WHEN trim(body) = '' OR NOT coalesce(json_valid(trim(body)), false) THEN 'unparseable'
+         WHEN json_type(trim(body)) <> 'ARRAY' THEN 'not_array'
+         WHEN json_array_length(trim(body)) = 0 THEN 'empty'
+         WHEN len(list_filter(json_extract(trim(body), '$[*]'),
+                              lambda x: json_type(x) = 'OBJECT')) = json_array_length(trim(body))
+              THEN 'records'
+         ELSE 'not_array' END AS verdict,
+    body
+  FROM landed
+)"""
+
+RAW_LANDING = "WITH " + _LANDED + "\nSELECT feed, landing_day, page, fetched_at, fetch_id, body FROM landed"
+
+PAYLOAD_VALIDATION = "WITH " + _LANDED + """
+SELECT feed, landing_day, page, verdict,
+       CAST(CASE WHEN verdict = 'records' THEN json_array_length(trim(body)) ELSE 0 END
+            AS INTEGER) AS n_records,
+       bool_and(verdict = 'records') OVER (PARTITION BY feed, landing_day) AS day_ok
+FROM checked"""
+
+FETCH_SUCCESS_RATES = "WITH " + _LANDED + """
+, per_day AS (
+  SELECT feed, CAST(fetched_at AS DATE) AS day, count(*) AS responses,
+         count(*) FILTER (WHERE status = 200) AS successes,
+         count(DISTINCT page) AS pages,
+         count(DISTINCT page) FILTER (WHERE status = 200) AS pages_landed
+  FROM feed_fetches GROUP BY 1, 2
+),
+loadable AS (
+  SELECT feed, landing_day AS day, count(*) AS n FROM checked
+  WHERE verdict = 'records' GROUP BY 1, 2
+)
+SELECT p.feed, p.day, p.responses, p.successes, p.pages, p.pages_landed,
+       coalesce(l.n, 0) AS pages_loadable, p.successes::DOUBLE / p.responses AS success_rate
+FROM per_day p LEFT JOIN loadable l ON l.feed = p.feed AND l.day = p.day"""
+
+MISSING_PAGES = """
+SELECT feed, CAST(fetched_at AS DATE) AS day, page, count(*) AS attempts,
+       arg_max(status, (fetched_at, fetch_id)) AS last_status
+FROM feed_fetches GROUP BY feed, CAST(fetched_at AS DATE), page
+HAVING count(*) FILTER (WHERE status = 200) = 0"""

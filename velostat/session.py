@@ -37,12 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that must materialise intermediate tables write below it, never to a
     machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
