@@ -18,6 +18,7 @@ from velostat.plans.feeds import NANTES, PARIS
 from velostat.plans.model import WarehouseModel
 from velostat.session import fresh_folder
 from velostat.sources import landing as L
+from velostat.streaming import ingest as ST
 from velostat.sources.tables import FEED_FETCHES, read_raw, read_table
 from velostat.sources.warehouse import Warehouse
 from velostat.plans.sql_views import DEFAULT_WAREHOUSE_SQL, run_sql
@@ -323,3 +324,24 @@ def warehouse_sql(spark: SparkSession, folder: str, sql: str | None = None) -> D
     days = P.load_days(raws)
     P.seed(spark, raws, wh, days[-1])
     return run_sql(spark, wh, sql or DEFAULT_WAREHOUSE_SQL)
+
+
+# ------------------------------------------------------------------ streaming
+
+def fetch_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land HTTP responses as they stream in; same final store as the batch landing."""
+    return ST.stream_landing(spark, folder, fresh_folder(spark, "stream-landing"))
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the poll tables into the histories; the final statement history."""
+    ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-ingest"))
+    ingest.run(folder)
+    return ingest.statement_history()
+
+
+def docks_by_city_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily free docks per city kept current while polls stream in."""
+    ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-docks"), with_facts=True)
+    ingest.run(folder)
+    return ingest.daily_figures()
