@@ -62,6 +62,22 @@ class WarehouseModel:
     def feed_batch(self, feed) -> DataFrame:
         return C.feed_batches(self.raws[feed.table], feed, self.city_history)
 
+    @cached_property
+    def shared_day_records(self) -> DataFrame:
+        """Day records derived from ``poll_records``.
+
+        Used by jobs that also need the fact: both then start from the same
+        per-poll aggregation, which Spark computes once and reuses.
+        """
+        return C.day_records_from_polls(self.poll_records)
+
+    @cached_property
+    def latest_station_day(self):
+        """Greatest load day of the station history, from the raw polls' dates alone."""
+        days = [self.raws[f.table].where(F.col(f.code).isNotNull()).select(F.max(load_day()))
+                for f in STATION_FEEDS]
+        return F.greatest(*[d.scalar() for d in days])
+
     @cached_property
     def station_history(self) -> DataFrame:
         return C.station_history_from(self.day_records)
@@ -93,6 +109,10 @@ class WarehouseModel:
     def fact_statement(self) -> DataFrame:
         return S.fact_statement(self.day_records, self.city_history, self.run_day)
 
+    @cached_property
+    def shared_dim_station(self) -> DataFrame:
+        return S.dim_station(C.station_history_from(self.shared_day_records))
+
     @cached_property
     def fact(self) -> DataFrame:
         """The fact table after every run (insert-or-replace per run)."""

@@ -18,14 +18,15 @@ from velostat.plans.consolidate import latest_day
 DEFAULT_CITIES = ("bellerive", "ardenne-sur-mer", "montval")
 
 
-def docks_by_city(fact: DataFrame, station_hist: DataFrame, dim_city: DataFrame,
+def docks_by_city(fact: DataFrame, latest_station_day, dim_city: DataFrame,
                   cities: Sequence[str] = DEFAULT_CITIES) -> DataFrame:
     """Free docks per city on the station history's latest load day.
 
+    ``latest_station_day`` is that day as a column (a scalar subquery).
     Cities are matched on their lower-cased name (white space counts); two
     cities sharing a name give two rows.
     """
-    day = station_hist.select(F.max("created_date")).scalar()
+    day = latest_station_day
     totals = (fact.where(F.col("created_date") == day)
               .groupBy("city_id")
               .agg(F.sum("bicycle_docks_available").cast("bigint")

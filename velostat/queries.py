@@ -10,6 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.plans import consolidate as C
+from velostat.plans import learn as LR
 from velostat.plans import pipeline as P
 from velostat.plans import quality as Q
 from velostat.plans import reports as R
@@ -117,13 +119,13 @@ def docks_by_city(spark: SparkSession, folder: str,
                   cities=R.DEFAULT_CITIES) -> DataFrame:
     """Free docks per named city on the latest load day."""
     m = _model(spark, folder)
-    return R.docks_by_city(m.fact, m.station_history, m.dim_city, cities)
+    return R.docks_by_city(m.fact, m.latest_station_day, m.dim_city, cities)
 
 
 def bikes_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """Mean available bikes per station over all fact rows."""
     m = _model(spark, folder)
-    return R.bikes_by_station(m.fact, m.dim_station)
+    return R.bikes_by_station(m.fact, m.shared_dim_station)
 
 
 def docks_by_city_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,13 +182,14 @@ def empty_full_stations(spark: SparkSession, folder: str) -> DataFrame:
 def occupancy_by_city_day(spark: SparkSession, folder: str) -> DataFrame:
     """Share of installed docks holding a bike per city and day."""
     m = _model(spark, folder)
-    return R.occupancy_by_city_day(m.fact, m.station_history)
+    return R.occupancy_by_city_day(
+        m.fact, C.station_history_from(m.shared_day_records))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Readings against facts per load day."""
     m = _model(spark, folder)
-    return R.fact_reconciliation(m.statement_history, m.fact)
+    return R.fact_reconciliation(C.statement_history_from(m.shared_day_records), m.fact)
 
 
 def commune_register_delta(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,3 +348,25 @@ def docks_by_city_stream(spark: SparkSession, folder: str) -> DataFrame:
     ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-docks"), with_facts=True)
     ingest.run(folder)
     return ingest.daily_figures()
+
+
+# ------------------------------------------------------------------ learning
+
+def bikes_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the last week's available bikes per reading from earlier facts."""
+    return LR.bikes_forecast(_model(spark, folder).fact)
+
+
+def empty_station_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each of the last week's readings finds no bike."""
+    return LR.empty_station_risk(_model(spark, folder).fact)
+
+
+def station_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Service areas: k-means clusters of the station dimension's positions."""
+    return LR.station_clusters(_model(spark, folder).dim_station, k)
+
+
+def station_proximity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of stations chained by neighbours less than 150 metres apart."""
+    return LR.station_proximity_groups(_model(spark, folder).dim_station)
