@@ -32,7 +32,7 @@ def build_session(master: str | None = None, app_name: str = "velostat",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, or else one in the SQL warehouse.
 
     Jobs that must materialise intermediate tables write below it, never to a
     machine-local temporary folder.
@@ -40,8 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach")
+        # The warehouse is shared as well; a folder of its own keeps these tables apart.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/velostat-work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
