@@ -1,7 +1,8 @@
 """Finds benchmark items that leaked into training documents.
 
 The items, in pieces of at most ``PIECE_WORDS`` words, form an inverted index
-with BM25 weights. Every passage of every document is a query. A piece is
+with BM25 weights. Its terms are pairs of neighbouring words, which unrelated
+texts seldom share. Every passage of every document is a query. A piece is
 retrieved if the passage reaches ``LEAST_SCORE`` of the score that the piece
 itself would reach; block-max WAND finds all such pieces and skips the rest.
 An item counts as leaked where the text around the passage also repeats enough
@@ -27,7 +28,7 @@ PIECE_WORDS = 50
 # each piece that a document quotes lies whole in one passage.
 PASSAGE_WORDS = 2 * PIECE_WORDS
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.6
 BLOCK = 32
 RUN_WORDS = 5
 LEAST_OVERLAP = 0.5
@@ -46,14 +47,13 @@ class ItemIndex:
             words = np.concatenate(parts)
             if len(words) < RUN_WORDS:
                 continue
-            for at in range(0, len(words), PIECE_WORDS):
-                pieces.append((len(self.items), words[at:at + PIECE_WORDS]))
+            pieces += [(len(self.items), piece) for piece in np.array_split(words, -(-len(words) // PIECE_WORDS))]
             # A question or answer of fewer words than a run makes one run of its own length.
             sizes = [min(RUN_WORDS, len(part)) for part in parts]
             self.items.append((item_id, len(words), *((n, runs(part, n)) for n, part in zip(sizes, parts))))
         self.piece_items = [item for item, _ in pieces]
         lengths = np.array([len(words) for _, words in pieces], float)
-        counted = [np.unique(words, return_counts=True) for _, words in pieces]
+        counted = [np.unique(runs(words, 2), return_counts=True) for _, words in pieces]
         terms = np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in counted)])
         counts = np.concatenate([np.zeros(0), *(c for _, c in counted)])
         owners = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in counted])
@@ -72,11 +72,11 @@ class ItemIndex:
                                   np.maximum.reduceat(mine, np.arange(0, b - a, BLOCK)).tolist()))
         self.bounds = np.array([max(blocks) for _, _, blocks in self.postings] + [0.0])
 
-    def lookup(self, words: np.ndarray) -> np.ndarray:
-        """The term number of each word; the number after the last for unknown words."""
-        at = np.searchsorted(self.terms, words)
+    def lookup(self, pairs: np.ndarray) -> np.ndarray:
+        """The term number of each pair of words; the number after the last for unknown pairs."""
+        at = np.searchsorted(self.terms, pairs)
         known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == words[known]
+        known[known] = self.terms[at[known]] == pairs[known]
         return np.where(known, at, len(self.terms))
 
     def search(self, terms: Sequence[int], least: float = LEAST_SCORE) -> list[tuple[int, float]]:
@@ -133,13 +133,15 @@ def overlap(part: tuple[int, np.ndarray], text: np.ndarray) -> float:
 
 def leaks(words: np.ndarray, index: ItemIndex) -> dict[int, tuple[float, float, float]]:
     """Items leaked into one document: score, question overlap and answer overlap by item number."""
-    terms = index.lookup(words)
+    terms = index.lookup(runs(words, 2))
     sums = np.concatenate([[0.0], np.cumsum(index.bounds[terms])])
-    starts = np.arange(0, len(words), PIECE_WORDS)
-    promising = sums[np.minimum(starts + PASSAGE_WORDS, len(words))] - sums[starts] >= LEAST_SCORE
+    starts = np.arange(0, len(terms), PIECE_WORDS)
+    promising = sums[np.minimum(starts + PASSAGE_WORDS, len(terms))] - sums[starts] >= LEAST_SCORE
     found: dict[int, tuple[float, float, float]] = {}
     for start in starts[promising].tolist():
         asked = np.unique(terms[start:start + PASSAGE_WORDS])
+        if index.bounds[asked].sum() < LEAST_SCORE:
+            continue
         for piece, score in index.search(asked[asked < len(index.terms)].tolist()):
             item = index.piece_items[piece]
             _, size, question, answer = index.items[item]

@@ -19,10 +19,42 @@ from pyspark.sql import SparkSession
 
 # U+0130 is left to the general part: lower-cased, it ends in a combining mark that joins a full stop.
 CHUNK = re.compile("[ \\n]?[^\\W_İ]+(?![^\\s.,])" r"|(?:[ \n]?\S+|\s+\S*)(?:(?![ \n]\S)\s+\S*)*")
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 450_000
 LONGEST_CACHED = 40
 
 
+class ChunkCache:
+    """What is known of frequent chunks, in two generations of bounded size.
+
+    When the younger one is full, the older one goes; a chunk that is met again
+    moves to the younger one.
+    """
+
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, found: list[list[str]]) -> set[str]:
+        """The chunks among ``found`` that are still to be added to ``known``."""
+        if len(self.known) > CACHED_CHUNKS:
+            self.older, self.known = self.known, {}
+        new = set().union(*found).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        return new - again
+
+    def join(self, found: list[list[str]], new: set[str]) -> list[bytes]:
+        """The joined values of each text's chunks; long chunks are then forgotten."""
+        joined = [b"".join(map(self.known.__getitem__, chunks)) for chunks in found]
+        self.forget_long(new)
+        return joined
+
+    def forget_long(self, new: set[str]) -> None:
+        for chunk in new:
+            if len(chunk) > LONGEST_CACHED:
+                del self.known[chunk]
+
+
 class ChunkEncoder:
     """Token ids as little-endian unsigned 32-bit integers, packed in bytes."""
 
@@ -33,28 +65,18 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.cache = ChunkCache()
 
-    def chunks(self, texts: list[str]) -> list[list[str]]:
-        """The chunks of each text; afterwards ``known`` holds them all."""
+    def chunks(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
+        """The chunks of each text, all of them now in the cache, and which of them are new."""
         found = [CHUNK.findall(t) for t in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        new = list(set().union(*found).difference(self.known))
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = array("I", coded.ids).tobytes()
-        self.passing = [c for c in new if len(c) > LONGEST_CACHED]
-        return found
-
-    def forget_long(self) -> None:
-        for chunk in self.passing:
-            self.known.pop(chunk, None)
+        new = self.cache.missing(found)
+        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)):
+            self.cache.known[chunk] = array("I", coded.ids).tobytes()
+        return found, new
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.chunks(texts)
-        coded = [b"".join(map(self.known.__getitem__, chunks)) for chunks in found]
-        self.forget_long()
-        return coded
+        return self.cache.join(*self.chunks(texts))
 
 
 @functools.lru_cache(maxsize=1)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.llm.common import text_udf, whole_text
-from velostat.llm.encoding import CACHED_CHUNKS, CHUNK, LONGEST_CACHED, shared_tokenizer
+from velostat.llm.encoding import CHUNK, ChunkCache, shared_tokenizer
 
 
 def _byte_letters() -> list[str]:
@@ -48,7 +48,7 @@ class PrefixCounter:
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.letters = _byte_letters()
         self.fits = functools.lru_cache(maxsize=1 << 20)(self._fits)
-        self.known: dict[str, bytes] = {}
+        self.cache = ChunkCache()
         # Of the last word, by the length of the prefix: the last token and the number of tokens
         # while the word goes on, and the number of tokens if it ends there.
         self.raw, self.last, self.inner, self.whole = "", [""], [0], [0]
@@ -137,16 +137,10 @@ class PrefixCounter:
         return bytes([(n - before) & 255 for before, n in zip([0, *counts], counts)])
 
     def text_steps(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
         found = [CHUNK.findall(unicodedata.normalize("NFC", t)) for t in texts]
-        new = set().union(*found).difference(self.known)
-        self.known.update((chunk, self.steps(chunk)) for chunk in sorted(new, key=lambda c: c.strip().lower()))
-        joined = [b"".join(map(self.known.__getitem__, chunks)) for chunks in found]
-        for chunk in new:
-            if len(chunk) > LONGEST_CACHED:
-                del self.known[chunk]
-        return joined
+        new = self.cache.missing(found)
+        self.cache.known.update((chunk, self.steps(chunk)) for chunk in sorted(new, key=lambda c: c.strip().lower()))
+        return self.cache.join(found, new)
 
 
 @functools.lru_cache(maxsize=1)

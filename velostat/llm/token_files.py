@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ def count_ids(docs: DataFrame, tokenizer, end_id: int) -> np.ndarray:
 
         def add(chunks: Counter) -> None:
             nonlocal totals
-            coded = [coder.known[c] for c in chunks]
+            coded = [coder.cache.known[c] for c in chunks]
             ids = np.frombuffer(b"".join(coded), np.uint32)
             times = np.repeat(np.fromiter(chunks.values(), np.int64, len(chunks)),
                               np.fromiter(map(len, coded), np.int64, len(coded)) // 4)
@@ -50,11 +51,9 @@ def count_ids(docs: DataFrame, tokenizer, end_id: int) -> np.ndarray:
             texts = batch.column(0).to_pylist()
             rows += len(texts)
             for part in grouped(texts):
-                chunks = Counter()
-                for found in coder.chunks(texts[part]):
-                    chunks.update(found)
-                add(chunks)
-                coder.forget_long()
+                found, new = coder.chunks(texts[part])
+                add(Counter(chain.from_iterable(found)))
+                coder.cache.forget_long(new)
         totals = np.pad(totals, (0, max(0, end_id + 1 - len(totals))))
         totals[end_id] += rows
         used = np.flatnonzero(totals)
