@@ -10,15 +10,14 @@ loss of an executor leaves no trace of its first attempt.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velostat.llm.common import grouped, ids_and_texts
 from velostat.llm.encoding import encoder, shared_tokenizer
@@ -26,93 +25,112 @@ from velostat.llm.huffman import Codebook, code_lengths
 
 # A block ends with the document that fills it to this many ids.
 BLOCK_IDS = 1 << 18
+# Ranges of document ids per shuffle partition; several even out their sizes.
+RANGES_PER_PARTITION = 4
 
 BLOCK_SCHEMA = ("part int, start_in_part long, doc_ids array<long>, lengths array<int>, "
                 "n_tokens long, offsets binary, coded binary")
 
 
-def count_ids(docs: DataFrame, tokenizer, end_id: int) -> np.ndarray:
-    """How often each id occurs in the whole corpus, with one end id per document."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, totals, rows = encoder(tokenizer.value), np.zeros(0, np.int64), 0
+def _with_range(docs: DataFrame) -> DataFrame:
+    """Add ``part``, the number of the document's range of ids, in ascending order.
 
-        def add(chunks: Counter) -> None:
-            nonlocal totals
-            coded = [coder.cache.known[c] for c in chunks]
-            ids = np.frombuffer(b"".join(coded), np.uint32)
-            times = np.repeat(np.fromiter(chunks.values(), np.int64, len(chunks)),
-                              np.fromiter(map(len, coded), np.int64, len(coded)) // 4)
-            if len(ids):
-                found = np.bincount(ids, weights=times).astype(np.int64)
-                size = max(len(found), len(totals))
-                totals = np.pad(totals, (0, size - len(totals))) + np.pad(found, (0, size - len(found)))
+    An id so frequent that it fills several ranges is spread over them by text.
+    """
+    ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)]
+    borders = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] or []
+    table = F.lit(",".join(map(str, borders)))
+    table = F.split(table, ",").cast("array<long>") if borders else F.array().cast("array<long>")
+    below, upto = (F.size(F.filter(table, test)) for test in (lambda b: b < F.col("doc_id"),
+                                                               lambda b: b <= F.col("doc_id")))
+    spread = below + F.pmod(F.xxhash64("text"), upto - below + 1)
+    return docs.withColumn("part", F.when(F.col("doc_id").isNull(), -1).otherwise(spread).cast("int"))
+
+
+def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> RDD:
+    """Rows of ``part``, ``doc_id`` and ids, whole parts to a partition and in ascending order.
+
+    Both passes over this dataset, one to count and one to write, read the same
+    shuffled rows, so every text is encoded once.
+    """
+    tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
+    end = np.array([end_id], kind).tobytes()
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(tokenizer.value)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            rows += len(texts)
-            for part in grouped(texts):
-                found, new = coder.chunks(texts[part])
-                add(Counter(chain.from_iterable(found)))
-                coder.cache.forget_long(new)
-        totals = np.pad(totals, (0, max(0, end_id + 1 - len(totals))))
-        totals[end_id] += rows
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(totals[used])], ["id", "n"])
-
-    counted = (docs.select("text").mapInArrow(count, "id long, n long")
-               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
-    counts[counted["id"].to_numpy()] = counted["n"].to_numpy()
-    return counts
+            texts = batch.column(2).to_pylist()
+            at = 0
+            for group in grouped(texts):
+                coded = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in coder.encode(texts[group])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(coded)), batch.column(1).slice(at, len(coded)),
+                     pa.array(coded, pa.binary())], ["part", "doc_id", "ids"])
+                at += len(coded)
+
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (_with_range(docs).select("part", "doc_id", "text")
+            .mapInArrow(encode, "part int, doc_id long, ids binary")
+            .repartition(partitions, "part").sortWithinPartitions("part", "doc_id", "ids").rdd)
+
+
+def _count_ids(rows: RDD, size: int, kind: str) -> np.ndarray:
+    """How often each of ``size`` ids occurs in the whole corpus."""
+    def count(part: Iterable) -> Iterator[np.ndarray]:
+        total = np.zeros(size, np.int64)
+        for row in part:
+            ids = np.frombuffer(row["ids"], kind)
+            if len(ids) < size // 8:
+                np.add.at(total, ids, 1)
+            else:
+                total += np.bincount(ids, minlength=size)
+        yield total
+
+    return rows.mapPartitions(count).treeReduce(np.add)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> None:
     """Encode every whole text and write the ids, each document's followed by ``end_id``.
 
     Documents stand in ascending ``doc_id`` order, null ids first; rows that
-    share an id stand in the order of their texts. A null text counts as
-    empty and holds the end id alone. An empty table gives empty files.
+    share an id may stand in any order. A null text counts as empty and holds
+    the end id alone. An empty table gives empty files.
     """
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
-    docs = ids_and_texts(docs)
-    tokenizer = shared_tokenizer(spark, tokenizer_file)
-    lengths = code_lengths(count_ids(docs, tokenizer, end_id))
+    size = max(end_id + 1, Tokenizer.from_file(tokenizer_file).get_vocab_size(with_added_tokens=True))
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    rows = _tokenised(ids_and_texts(docs), tokenizer_file, end_id, kind)
+    lengths = code_lengths(_count_ids(rows, size, kind))
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{folder}/code")
-    end = np.array([end_id], "<u4").tobytes()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, book, part = encoder(tokenizer.value), Codebook(lengths), TaskContext.get().partitionId()
-        doc_ids, coded, waiting, start = [], [], 0, 0
+    def blocks(part: Iterable) -> Iterator[tuple]:
+        book = Codebook(lengths)
+        doc_ids, coded, waiting, start, current = [], [], 0, 0, None
 
-        def block() -> pa.RecordBatch:
-            nonlocal doc_ids, coded, waiting, start
-            ids = np.frombuffer(b"".join(coded), "<u4")
+        def block() -> tuple:
+            ids = np.frombuffer(b"".join(coded), kind)
             bits, offsets = book.encode(ids)
-            row = {"part": part, "start_in_part": start, "doc_ids": doc_ids,
-                   "lengths": [len(c) // 4 for c in coded], "n_tokens": len(ids),
-                   "offsets": offsets.tobytes(), "coded": bits}
-            start += len(ids)
-            doc_ids, coded, waiting = [], [], 0
-            return pa.RecordBatch.from_pylist([row], schema)
-
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for group in grouped(texts):
-                for doc_id, found in zip(ids[group], coder.encode(texts[group])):
-                    doc_ids.append(doc_id)
-                    coded.append(found + end)
-                    waiting += len(coded[-1]) // 4
-                    if waiting >= BLOCK_IDS:
-                        yield block()
+            sizes = [len(c) // ids.itemsize for c in coded]
+            return current, start, list(doc_ids), sizes, len(ids), offsets.tobytes(), bits
+
+        for row in part:
+            if coded and (row["part"] != current or waiting >= BLOCK_IDS):
+                yield block()
+                start += waiting
+                doc_ids, coded, waiting = [], [], 0
+            if row["part"] != current:
+                current, start = row["part"], 0
+            doc_ids.append(row["doc_id"])
+            coded.append(bytes(row["ids"]))
+            waiting += len(row["ids"]) // np.dtype(kind).itemsize
         if coded:
             yield block()
 
-    schema = pa.schema([("part", pa.int32()), ("start_in_part", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                        ("lengths", pa.list_(pa.int32())), ("n_tokens", pa.int64()),
-                        ("offsets", pa.binary()), ("coded", pa.binary())])
-    order = ["doc_id", F.xxhash64("text")]
-    (docs.repartitionByRange(*order).sortWithinPartitions("doc_id", "text")
-     .mapInArrow(write, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks"))
+    written = spark.createDataFrame(rows.mapPartitions(blocks), T.StructType.fromDDL(BLOCK_SCHEMA), verifySchema=False)
+    written.write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
