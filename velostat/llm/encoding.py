@@ -12,71 +12,111 @@ from __future__ import annotations
 import functools
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Iterable
+from itertools import compress, repeat
+from operator import is_
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # U+0130 is left to the general part: lower-cased, it ends in a combining mark that joins a full stop.
 CHUNK = re.compile("[ \\n]?[^\\W_İ]+(?![^\\s.,])" r"|(?:[ \n]?\S+|\s+\S*)(?:(?![ \n]\S)\s+\S*)*")
-CACHED_CHUNKS = 450_000
-LONGEST_CACHED = 40
+# Entries of each generation of a memo, and the longest string that one keeps.
+REMEMBERED = 300_000
+LONGEST_REMEMBERED = 40
 
 
-class ChunkCache:
-    """What is known of frequent chunks, in two generations of bounded size.
+class Memo:
+    """Values of frequent strings, in two generations of bounded size.
 
-    When the younger one is full, the older one goes; a chunk that is met again
-    moves to the younger one.
+    When the younger one is full, the older one goes; a string that is met
+    again moves to the younger one.
     """
 
     def __init__(self):
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def missing(self, found: list[list[str]]) -> set[str]:
-        """The chunks among ``found`` that are still to be added to ``known``."""
-        if len(self.known) > CACHED_CHUNKS:
+    def missing(self, found: list[list[str]]) -> tuple[list[list[bytes | None]], set[str]]:
+        """What is known of each string, and the strings still to be added to ``known``."""
+        if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        new = set().union(*found).difference(self.known)
+        values = [list(map(self.known.get, strings)) for strings in found]
+        new: set[str] = set()
+        for strings, known in zip(found, values):
+            new.update(compress(strings, map(is_, known, repeat(None))))
         again = new & self.older.keys()
-        self.known.update((chunk, self.older[chunk]) for chunk in again)
-        return new - again
+        self.known.update((string, self.older[string]) for string in again)
+        return values, new - again
 
-    def join(self, found: list[list[str]], new: set[str]) -> list[bytes]:
-        """The joined values of each text's chunks; long chunks are then forgotten."""
-        joined = [b"".join(map(self.known.__getitem__, chunks)) for chunks in found]
-        self.forget_long(new)
-        return joined
+    def join(self, found: list[list[str]], values: list[list[bytes | None]]) -> list[bytes]:
+        """The joined values of each list, once ``known`` has what was missing."""
+        known = self.known
+        return [b"".join([known[s] if v is None else v for s, v in zip(strings, parts)] if None in parts else parts)
+                for strings, parts in zip(found, values)]
 
     def forget_long(self, new: set[str]) -> None:
-        for chunk in new:
-            if len(chunk) > LONGEST_CACHED:
-                del self.known[chunk]
+        for string in new:
+            if len(string) > LONGEST_REMEMBERED:
+                self.known.pop(string, None)
 
 
-class ChunkEncoder:
+class TextCoder(ABC):
+    """Gives each text the joined values of its chunks.
+
+    Nearly all text is words with single blanks between them. There, what
+    follows a blank is looked up as it is, and only new words are cut into chunks.
+    """
+
+    def __init__(self):
+        self.words, self.chunks = Memo(), Memo()
+
+    @abstractmethod
+    def code_chunks(self, chunks: set[str]) -> Iterable[tuple[str, bytes]]:
+        """Each chunk with its value."""
+
+    def _from_chunks(self, texts: list[str]) -> list[bytes]:
+        found = [CHUNK.findall(t) for t in texts]
+        values, new = self.chunks.missing(found)
+        self.chunks.known.update(self.code_chunks(new))
+        coded = self.chunks.join(found, values)
+        self.chunks.forget_long(new)
+        return coded
+
+    def code(self, texts: list[str]) -> list[bytes]:
+        after = [t.split(" ") for t in texts]
+        first = [words.pop(0) for words in after]
+        values, new = self.words.missing(after)
+        # A word that is empty or has white space at its ends shows a text that must be cut as a whole.
+        uneven = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        for i, (begin, words) in enumerate(zip(first, after)):
+            if words and (not begin or begin[-1].isspace() or uneven and not uneven.isdisjoint(words)):
+                first[i], after[i], values[i] = texts[i], [], []
+        plain = list(new - uneven)
+        self.words.known.update(zip(plain, self._from_chunks([" " + w for w in plain])))
+        coded = [begin + rest for begin, rest in zip(self._from_chunks(first), self.words.join(after, values))]
+        self.words.forget_long(new)
+        return coded
+
+
+class ChunkEncoder(TextCoder):
     """Token ids as little-endian unsigned 32-bit integers, packed in bytes."""
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = ChunkCache()
-
-    def chunks(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
-        """The chunks of each text, all of them now in the cache, and which of them are new."""
-        found = [CHUNK.findall(t) for t in texts]
-        new = self.cache.missing(found)
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)):
-            self.cache.known[chunk] = array("I", coded.ids).tobytes()
-        return found, new
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self.cache.join(*self.chunks(texts))
+    def code_chunks(self, chunks: set[str]) -> Iterable[tuple[str, bytes]]:
+        ordered = list(chunks)
+        for chunk, coded in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
+            yield chunk, array("I", coded.ids).tobytes()
 
 
 @functools.lru_cache(maxsize=1)

@@ -42,7 +42,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for group in grouped(texts):
                 rows = []
-                for doc_id, ids in zip(doc_ids[group], coder.encode(texts[group])):
+                for doc_id, ids in zip(doc_ids[group], coder.code(texts[group])):
                     ids += end
                     for at in range(0, len(ids), 4 * capacity):
                         piece = ids[at:at + 4 * capacity]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.llm.common import text_udf, whole_text
-from velostat.llm.encoding import CHUNK, ChunkCache, shared_tokenizer
+from velostat.llm.encoding import TextCoder, shared_tokenizer
 
 
 def _byte_letters() -> list[str]:
@@ -31,10 +32,11 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class PrefixCounter:
+class PrefixCounter(TextCoder):
     """Counts for lower-casing byte-pair vocabularies that mark the ends of words."""
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         spec = json.loads(tokenizer)
         model = spec["model"]
         if not model.get("end_of_word_suffix"):
@@ -44,11 +46,10 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(m): i for i, m in enumerate(merges)}
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.letters = _byte_letters()
         self.fits = functools.lru_cache(maxsize=1 << 20)(self._fits)
-        self.cache = ChunkCache()
         # Of the last word, by the length of the prefix: the last token and the number of tokens
         # while the word goes on, and the number of tokens if it ends there.
         self.raw, self.last, self.inner, self.whole = "", [""], [0], [0]
@@ -103,7 +104,7 @@ class PrefixCounter:
         counts, at = [], 0
         specials = [m.span() for m in self.special.finditer(text)] 
         for begin, end in [*specials, (len(text), len(text))]:
-            for found in self.words.finditer(text, at, begin):
+            for found in self.pattern.finditer(text, at, begin):
                 self._fill(counts, found.start())
                 word, before = found.group(), counts[-1] if counts else 0
                 if len(word) > 1 and word[0] == "'" and word[1].isalpha():
@@ -136,11 +137,12 @@ class PrefixCounter:
             counts = [counts[end - 1] for end in accumulate(len(c.lower()) for c in chunk)]
         return bytes([(n - before) & 255 for before, n in zip([0, *counts], counts)])
 
+    def code_chunks(self, chunks: set[str]) -> Iterable[tuple[str, bytes]]:
+        for chunk in sorted(chunks, key=lambda c: c.strip().lower()):
+            yield chunk, self.steps(chunk)
+
     def text_steps(self, texts: list[str]) -> list[bytes]:
-        found = [CHUNK.findall(unicodedata.normalize("NFC", t)) for t in texts]
-        new = self.cache.missing(found)
-        self.cache.known.update((chunk, self.steps(chunk)) for chunk in sorted(new, key=lambda c: c.strip().lower()))
-        return self.cache.join(found, new)
+        return self.code([unicodedata.normalize("NFC", t) for t in texts])
 
 
 @functools.lru_cache(maxsize=1)

@@ -63,7 +63,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) ->
             texts = batch.column(2).to_pylist()
             at = 0
             for group in grouped(texts):
-                coded = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in coder.encode(texts[group])]
+                coded = [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in coder.code(texts[group])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(coded)), batch.column(1).slice(at, len(coded)),
                      pa.array(coded, pa.binary())], ["part", "doc_id", "ids"])
