@@ -33,7 +33,7 @@ SLOTS = 128
 BAND_SLOTS = 6
 BANDS = SLOTS // BAND_SLOTS
 # Within a bucket of at most this many texts, each pair is compared.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 32
 # A pair is compared exactly if its signatures agree this much, four standard
 # deviations below the threshold.
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / SLOTS) ** 0.5
