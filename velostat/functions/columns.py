@@ -50,7 +50,7 @@ def valid_city_code(code: str | Column) -> Column:
 def strict_bigint(text: str | Column) -> Column:
     """A bigint from text holding only an integer (``"12"``, ``"-3"``), else NULL."""
     c = _col(text)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def descending_nulls_last(cols: Iterable[str | Column]) -> Column:

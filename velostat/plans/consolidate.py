@@ -19,7 +19,6 @@ from velostat.functions.columns import (
     reading_instant,
     station_key,
 )
-from velostat.operators.joins import join_small
 from velostat.operators.latest import latest_per_key
 from velostat.plans.feeds import STATION_FEEDS, StationFeed
 
@@ -67,15 +66,16 @@ def name_lookup_intervals(city_hist: DataFrame) -> DataFrame:
 
     For a load day D the lookup of a lower-cased name is the code of its row
     at the newest ``created_date <= D``, the greatest code among homonyms.
-    Each (name, day) entry holds from its day until the name's next day.
-    Bounded by the register size times the load days, independent of the
-    station feeds.
+    A code holds from its day until the day the name gets another one, so the
+    lookup has about one row per name, however many days are loaded.
     """
     per_day = (city_hist.where(F.col("name").isNotNull())
                .groupBy(F.lower("name").alias("name_key"), "created_date")
                .agg(F.max("id").alias("city_code")))
     nxt = Window.partitionBy("name_key").orderBy("created_date")
-    return per_day.select(
+    changed = (per_day.withColumn("_before", F.lag("city_code").over(nxt))
+               .where(~F.col("_before").eqNullSafe(F.col("city_code"))))
+    return changed.select(
         "name_key", "city_code",
         F.col("created_date").alias("valid_from"),
         F.lead("created_date").over(nxt).alias("valid_to"),
@@ -102,7 +102,7 @@ def resolve_city_codes(records: DataFrame, city_hist: DataFrame) -> DataFrame:
     cond = ((F.lower(records["city_name"]) == lookup["name_key"])
             & (records["created_date"] >= lookup["valid_from"])
             & (lookup["valid_to"].isNull() | (records["created_date"] < lookup["valid_to"])))
-    joined = join_small(records, lookup, cond, "left")
+    joined = records.join(lookup, cond, "left")
     return joined.withColumn("city_code", F.col("_code")).drop(
         "_code", "name_key", "valid_from", "valid_to")
 
@@ -128,7 +128,7 @@ def upsert_lookup(previous: DataFrame, day_cities: DataFrame) -> DataFrame:
 def resolve_with_lookup(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fill ``city_code`` of name-keyed records of one day from that day's lookup."""
     table = lookup.select(F.col("name_key").alias("_key"), F.col("city_code").alias("_code"))
-    joined = join_small(records, table, F.lower(records["city_name"]) == table["_key"], "left")
+    joined = records.join(table, F.lower(records["city_name"]) == table["_key"], "left")
     return joined.withColumn("city_code", F.col("_code")).drop("_key", "_code")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.columns import load_day, station_key
-from velostat.operators.joins import join_small
 from velostat.plans.feeds import NANTES, PARIS
 from velostat.sources.tables import COMMUNE_ROWS, NANTES_ROWS, PARIS_ROWS
 
@@ -76,7 +75,7 @@ def orphan_facts(fact: DataFrame, dim_station: DataFrame, dim_city: DataFrame) -
     stations = dim_station.select(F.col("id").alias("_sid"), F.lit(True).alias("_has_station"))
     cities = dim_city.select(F.col("id").alias("_cid"), F.lit(True).alias("_has_city"))
     j = fact.join(stations, fact["station_id"] == stations["_sid"], "left")
-    j = join_small(j, cities, j["city_id"] == cities["_cid"], "left")
+    j = j.join(cities, j["city_id"] == cities["_cid"], "left")
     no_station = F.col("_has_station").isNull()
     no_city = F.col("_has_city").isNull()
     missing = (F.when(no_station & no_city, F.lit("both"))
@@ -123,7 +122,7 @@ def poll_completeness(raws: dict[str, DataFrame]) -> DataFrame:
     polls = keys.select("feed", "fetched_at").distinct()
     polls = polls.withColumn(
         "idx", F.row_number().over(Window.partitionBy("feed").orderBy("fetched_at")))
-    k = join_small(keys, polls, ["feed", "fetched_at"], "inner")
+    k = keys.join(polls, ["feed", "fetched_at"], "inner")
     w = Window.partitionBy("feed", "key").orderBy("idx")
     k = k.select("feed", "idx", F.lag("idx").over(w).alias("prev_idx"),
                  F.lead("idx").over(w).alias("next_idx"))

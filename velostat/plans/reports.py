@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.columns import is_zero_code
-from velostat.operators.joins import join_small
 from velostat.plans.consolidate import latest_day
 
 DEFAULT_CITIES = ("bellerive", "ardenne-sur-mer", "montval")
@@ -32,7 +31,7 @@ def docks_by_city(fact: DataFrame, latest_station_day, dim_city: DataFrame,
               .agg(F.sum("bicycle_docks_available").cast("bigint")
                    .alias("sum_bicycle_docks_available")))
     wanted = dim_city.where(F.lower("name").isin(list(cities))).select("id", "name")
-    joined = join_small(totals, wanted, totals["city_id"] == wanted["id"], "inner")
+    joined = totals.join(wanted, totals["city_id"] == wanted["id"], "inner")
     return joined.select("name", "sum_bicycle_docks_available")
 
 
@@ -59,7 +58,7 @@ def docks_by_city_daily(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
                   F.sum("bicycle_available").cast("bigint").alias("bikes"),
                   F.count_distinct("station_id").alias("stations")))
     names = dim_city.select(F.col("id").alias("_id"), "name")
-    joined = join_small(daily, names, daily["city_id"] == names["_id"], "left")
+    joined = daily.join(names, daily["city_id"] == names["_id"], "left")
     return joined.select("created_date", "city_id", "name", "free_docks", "bikes", "stations")
 
 
@@ -70,7 +69,7 @@ def bikes_by_city_mean(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
                   F.avg("bicycle_docks_available").alias("avg_free_docks"),
                   F.count(F.lit(1)).alias("readings")))
     names = dim_city.select(F.col("id").alias("_id"), "name")
-    joined = join_small(means, names, means["city_id"] == names["_id"], "left")
+    joined = means.join(names, means["city_id"] == names["_id"], "left")
     return joined.select("city_id", "name", "avg_bikes", "avg_free_docks", "readings")
 
 
@@ -84,15 +83,14 @@ def city_capacity_totals(latest_fact: DataFrame, latest_stations: DataFrame,
               .agg(F.count_distinct("station_id").alias("stations"),
                    F.sum("capacitty").cast("bigint").alias("total_capacity")))
     names = dim_city.select(F.col("id").alias("_id"), "name")
-    joined = join_small(totals, names, totals["city_id"] == names["_id"], "left")
+    joined = totals.join(names, totals["city_id"] == names["_id"], "left")
     return joined.select("city_id", "name", "stations", "total_capacity")
 
 
 def unresolved_station_cities(latest_stations: DataFrame, city_hist: DataFrame) -> DataFrame:
     """Latest-day stations whose city code is NULL, zero or not in the register."""
     known = latest_day(city_hist).select(F.col("id").alias("_known"))
-    joined = join_small(latest_stations, known,
-                        latest_stations["city_code"] == known["_known"], "left")
+    joined = latest_stations.join(known, latest_stations["city_code"] == known["_known"], "left")
     reason = (F.when(F.col("city_code").isNull(), "null_code")
               .when(is_zero_code("city_code"), "zero_code")
               .when(F.col("_known").isNull(), "unknown_code"))
@@ -156,7 +154,7 @@ def empty_full_stations(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
                    F.count_if(F.col("bicycle_docks_available") == 0).alias("full"),
                    F.count(F.lit(1)).alias("readings")))
     names = dim_city.select(F.col("id").alias("_id"), "name")
-    joined = join_small(counts, names, counts["city_id"] == names["_id"], "left")
+    joined = counts.join(names, counts["city_id"] == names["_id"], "left")
     return joined.select("created_date", "city_id", "name", "empty", "full", "readings")
 
 
@@ -211,8 +209,8 @@ def commune_register_delta(city_hist: DataFrame) -> DataFrame:
                               F.col("nb_inhabitants").alias("_ppop"),
                               F.col("created_date").alias("prev_day"),
                               F.lit(True).alias("_in_then"))
-    cur = join_small(now, pairs, "created_date", "inner")
-    prv = join_small(before, pairs, "prev_day", "inner")
+    cur = now.join(pairs, "created_date", "inner")
+    prv = before.join(pairs, "prev_day", "inner")
     both = cur.join(prv, ["id", "created_date", "prev_day"], "full_outer")
     now_flag = F.coalesce(F.col("_in_now"), F.lit(False))
     then_flag = F.coalesce(F.col("_in_then"), F.lit(False))

@@ -219,20 +219,6 @@ FROM (
 
 FACT_UPSERT = _ALL + "SELECT * FROM fact"
 
-DOCKS_BY_CITY = _ALL + """
-SELECT dm.name, CAST(tmp.s AS BIGINT) AS sum_bicycle_docks_available
-FROM dim_city dm JOIN (
-  SELECT city_id, sum(bicycle_docks_available) AS s FROM fact
-  WHERE created_date = (SELECT max(created_date) FROM station_hist)
-  GROUP BY city_id) tmp ON dm.id = tmp.city_id
-WHERE lower(dm.name) IN ('bellerive', 'ardenne-sur-mer', 'montval')"""
-
-BIKES_BY_STATION = _ALL + """
-SELECT ds.name, ds.code, ds.address, tmp.a AS avg_dock_available
-FROM dim_station ds JOIN (
-  SELECT station_id, avg(bicycle_available) AS a FROM fact GROUP BY station_id
-) tmp ON ds.id = tmp.station_id"""
-
 DOCKS_BY_CITY_DAILY = _ALL + """
 SELECT f.created_date, f.city_id, d.name,
        CAST(sum(f.bicycle_docks_available) AS BIGINT) AS free_docks,

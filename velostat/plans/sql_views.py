@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostat.sources import warehouse as W
 
-# Free docks per city on the station history's latest day, written as an
-# analyst would against the registered tables.
+# How full each city's stations were on the last load day, fullest city first.
 DEFAULT_WAREHOUSE_SQL = """
-SELECT dm.name, tmp.sum_bicycle_docks_available
-FROM dim_city dm
-INNER JOIN (
-    SELECT city_id, SUM(bicycle_docks_available) AS sum_bicycle_docks_available
-    FROM fact_station_statement
-    WHERE created_date = (SELECT MAX(created_date) FROM consolidate_station)
-    GROUP BY city_id
-) tmp ON dm.id = tmp.city_id
-WHERE lower(dm.name) IN ('bellerive', 'ardenne-sur-mer', 'montval')
+WITH last_day AS (
+    SELECT * FROM fact_station_statement
+    WHERE created_date = (SELECT max(created_date) FROM fact_station_statement)
+)
+SELECT city.id AS city_code, city.name AS city, count(*) AS stations_read,
+       sum(reading.bicycle_available) AS bikes, sum(station.capacitty) AS capacity,
+       round(100.0 * sum(reading.bicycle_available) / nullif(sum(station.capacitty), 0), 1) AS percent_full
+FROM last_day AS reading
+JOIN dim_station AS station ON station.id = reading.station_id
+JOIN dim_city AS city ON city.id = reading.city_id
+GROUP BY city.id, city.name
+ORDER BY percent_full DESC NULLS LAST, city_code
 """
 
 

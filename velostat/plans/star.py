@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.columns import load_day, valid_city_code
-from velostat.operators.joins import join_small
 from velostat.operators.latest import latest_per_key
 from velostat.plans.consolidate import DIM_STATION_COLUMNS, latest_day
 
@@ -57,7 +56,7 @@ def fact_statement(records: DataFrame, city_hist: DataFrame, run_day) -> DataFra
     """
     latest = latest_day(records).where(valid_city_code("city_code"))
     cities = latest_day(city_hist).select(F.col("id").alias("_city"))
-    joined = join_small(latest, cities, latest["city_code"] == cities["_city"], "inner")
+    joined = latest.join(cities, latest["city_code"] == cities["_city"], "inner")
     return _fact_columns(joined).withColumn("created_date", F.lit(run_day).cast("date"))
 
 
@@ -84,12 +83,11 @@ def fact_over_runs(poll_recs: DataFrame, commune_rows: DataFrame) -> DataFrame:
     each history's greatest day during a run is the run's day.
     """
     nxt = Window.partitionBy("id", "created_date").orderBy("fetched_at")
-    staged = (poll_recs.where(valid_city_code("city_code"))
-              .withColumn("_next_poll", F.lead("fetched_at").over(nxt)))
+    # The next poll ends a record's time also where that poll names no valid city.
+    staged = (poll_recs.withColumn("_next_poll", F.lead("fetched_at").over(nxt))
+              .where(valid_city_code("city_code")))
     listed = city_first_listed(commune_rows)
-    joined = join_small(
-        staged, listed,
-        (staged["city_code"] == listed["_city"]) & (staged["created_date"] == listed["_day"]),
+    joined = staged.join(listed, (staged["city_code"] == listed["_city"]) & (staged["created_date"] == listed["_day"]),
         "inner")
     emitted = joined.where(F.col("_next_poll").isNull()
                            | (F.col("_listed_at") < F.col("_next_poll")))

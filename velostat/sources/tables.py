@@ -6,6 +6,7 @@ the ``fetched_at`` time of the poll that returned it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PARIS_ROWS = "paris_station_rows"
@@ -25,3 +26,14 @@ def read_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three poll tables of one folder, keyed by table name."""
     return {name: read_table(spark, folder, name)
             for name in (COMMUNE_ROWS, PARIS_ROWS, NANTES_ROWS)}
+
+
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written yet; other errors are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -21,11 +21,12 @@ exposes a half-written dimension.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velostat.sources.tables import read_if_written
+
 CITY_HISTORY = "consolidate_city"
 STATION_HISTORY = "consolidate_station"
 STATEMENT_HISTORY = "consolidate_station_statement"
@@ -98,17 +99,12 @@ class Warehouse:
     # ------------------------------------------------------------------ reads
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            return reader.parquet(path) if schema is None else reader.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, path, schema)
 
     def loaded_days(self) -> list:
         """Days whose load completed, oldest first (one small row per day)."""
-        try:
-            done = self.spark.read.parquet(f"{self.root}/loaded")
-        except AnalysisException:
+        done = self._read(f"{self.root}/loaded")
+        if done is None:
             return []
         return sorted(r["day"] for r in done.select("day").distinct().collect())
 
