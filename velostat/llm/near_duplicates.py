@@ -32,8 +32,8 @@ SLOTS = 128
 # Pairs at the threshold share all slots of at least one band in 998 of 1,000 cases.
 BAND_SLOTS = 6
 BANDS = SLOTS // BAND_SLOTS
-# Within a bucket of at most this many texts, each pair is compared.
-SMALL_BUCKET = 32
+# Within a bucket of at most this many texts, each pair from different groups is compared.
+SMALL_BUCKET = 64
 # A pair is compared exactly if its signatures agree this much, four standard
 # deviations below the threshold.
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / SLOTS) ** 0.5
@@ -149,44 +149,71 @@ def _agreeing(pairs: DataFrame, known: DataFrame, column: str, agree) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(agree("of_a", "of_b")).select("a", "b")
 
 
-def similar_pairs(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
-    """Links (``a``, ``b``) between different texts that are near duplicates.
+def _near_duplicates(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Of the pairs (``a``, ``b``) of texts, those that are near duplicates."""
+    pairs = stored(pairs.distinct(), "candidates")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    known = stored(sketched.select("text_id", "signature", "shingles").join(met, "text_id")
+                   .groupBy("text_id").agg(F.first("signature").alias("signature"),
+                                           F.first("shingles").alias("shingles")), "candidate-texts")
+    close = stored(_agreeing(pairs, known, "signature", _signatures_agree), "close-pairs")
+    return stored(_agreeing(close, known, "shingles", _texts_agree), "links")
+
+
+def _bucketed(entries: DataFrame) -> DataFrame:
+    """Entries of buckets that hold several groups, with the bucket's size and a text of two of its groups."""
+    member = F.struct("group", "text_id")
+    buckets = stored(entries.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last"),
+                                                F.count(F.lit(1)).alias("size"))
+                     .where(F.col("first.group") < F.col("last.group")), "buckets")
+    return stored(entries.join(buckets, "key"), "bucket-members")
+
 
-    Texts that share a band meet in its bucket. In a bucket of at most
-    ``small`` texts every pair is compared. In a larger one, each text is
-    compared with the bucket's first and last text, and the bucket is divided
-    by a further band, over and over, until its parts are small or all bands
-    are used up; the texts of one part then agree in every slot.
+def _pairs_with_ends(members: DataFrame) -> DataFrame:
+    """Each text with the first and the last text of its bucket, where these are of other groups."""
+    ends = members.select("group", "text_id", F.explode(F.array("first", "last")).alias("end"))
+    return (ends.where(F.col("group") != F.col("end.group"))
+            .select(F.least("text_id", "end.text_id").alias("a"), F.greatest("text_id", "end.text_id").alias("b")))
+
+
+def grouped_texts(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
+    """``node`` and ``component`` of every text that has near duplicates.
+
+    Texts that share a band meet in its bucket. First each text is compared
+    with two texts of its bucket, which joins most near duplicates into
+    groups. After that only texts of different groups are compared: every such
+    pair in buckets of at most ``small`` texts. A larger bucket is divided by a
+    further band, over and over, until its parts are small, belong to one group
+    or have used up all bands; the texts of one part then agree in every slot.
     """
-    entries = sketched.select("text_id", F.posexplode("bands").alias("band", "key")).distinct()
+    entries = stored(sketched.select("text_id", F.posexplode("bands").alias("band", "key")).distinct()
+                     .withColumn("group", F.col("text_id")), "bands")
+    members = _bucketed(entries)
+    groups = connected_components(_near_duplicates(_pairs_with_ends(members), sketched))
+    # In a bucket of three texts, the two ends have met all others.
+    entries = (members.where(F.col("size") > 3).select("text_id", "band", "key")
+               .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+               .select("text_id", "band", "key", F.coalesce("component", "text_id").alias("group")))
     candidates = None
     for depth in range(1, BANDS + 1):
-        entries = stored(entries, "bands")
-        buckets = stored(entries.select("key", "text_id").groupBy("key")
-                         .agg(F.min("text_id").alias("first"), F.max("text_id").alias("last"),
-                              F.count(F.lit(1)).alias("size"))
-                         .where(F.col("first") < F.col("last")), "buckets")
-        members = stored(entries.join(buckets, "key"), "bucket-members")
-        few = members.where(F.col("size") <= small).select("key", "text_id")
-        pairs = (few.withColumnRenamed("text_id", "a").join(few.withColumnRenamed("text_id", "b"), "key")
-                 .where(F.col("a") < F.col("b")).select("a", "b"))
+        members = _bucketed(stored(entries, "bands"))
+        few = members.where(F.col("size") <= small).select("key", "text_id", "group")
+        others = few.select("key", F.col("text_id").alias("b"), F.col("group").alias("other"))
+        pairs = (few.join(others, "key").where((F.col("text_id") < F.col("b")) & (F.col("group") != F.col("other")))
+                 .select(F.col("text_id").alias("a"), "b"))
         many = members.where(F.col("size") > small)
-        for end in ("first", "last"):
-            pairs = pairs.unionByName(many.where(F.col("text_id") != F.col(end)).select(
-                F.least("text_id", end).alias("a"), F.greatest("text_id", end).alias("b")))
+        pairs = pairs.unionByName(_pairs_with_ends(many))
         candidates = pairs if candidates is None else candidates.unionByName(pairs)
         if depth == BANDS or many.isEmpty():
             break
         further = F.col("bands")[(F.col("band") + depth) % BANDS]
-        entries = (many.select("key", "band", "text_id").join(sketched.select("text_id", "bands"), "text_id")
-                   .select("text_id", "band", F.xxhash64("key", further).alias("key")).distinct())
-    candidates = stored(candidates.distinct(), "candidates")
-    met = candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    known = stored(sketched.select("text_id", "signature", "shingles").join(met, "text_id")
-                   .groupBy("text_id").agg(F.first("signature").alias("signature"),
-                                           F.first("shingles").alias("shingles")), "candidate-texts")
-    close = stored(_agreeing(candidates, known, "signature", _signatures_agree), "close-pairs")
-    return _agreeing(close, known, "shingles", _texts_agree)
+        entries = (many.select("key", "band", "text_id", "group")
+                   .join(sketched.select("text_id", "bands"), "text_id")
+                   .select("text_id", "band", "group", F.xxhash64("key", further).alias("key")).distinct())
+    links = _near_duplicates(candidates, sketched)
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
@@ -197,8 +224,8 @@ def near_duplicate_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFra
     never name a group unless all its ids are null.
     """
     texts = ids_and_texts(docs).withColumn("text_id", F.xxhash64("text"))
-    links = stored(similar_pairs(stored(sketches(texts), "sketches"), small), "links")
-    component = connected_components(links).select(F.col("node").alias("text_id"), "component")
+    component = (grouped_texts(stored(sketches(texts), "sketches"), small)
+                 .select(F.col("node").alias("text_id"), "component"))
     grouped_ids = stored(texts.select("doc_id", "text_id").join(component, "text_id", "left")
                          .select("doc_id", F.coalesce("component", "text_id").alias("component")), "grouped")
     names = stored(grouped_ids.groupBy("component").agg(F.min("doc_id").alias("group_id")), "group-names")
