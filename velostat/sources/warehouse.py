@@ -103,11 +103,14 @@ class Warehouse:
 
     def loaded_days(self) -> list:
         """Days whose load completed, oldest first (one small row per day)."""
-        done = self._read(f"{self.root}/loaded")
+        done = self._read(f"{self.root}/loaded", "done boolean, day date")
         if done is None:
             return []
         return sorted(r["day"] for r in done.select("day").distinct().collect())
 
+    def empty(self, table: str) -> DataFrame:
+        return self.spark.createDataFrame([], SCHEMAS[table])
+
     def history(self, table: str, up_to=None) -> DataFrame:
         """A dated table, empty when absent; ``up_to`` prunes partitions after that day."""
         schema = SCHEMAS[table]
@@ -127,7 +130,7 @@ class Warehouse:
             day = days[-1] if days else None
         if day is None:
             return self.spark.createDataFrame([], schema)
-        df = self._read(f"{self.path(table)}/as_of={day}")
+        df = self._read(f"{self.path(table)}/as_of={day}", schema)
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
@@ -168,13 +171,17 @@ class Warehouse:
         (rows.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite")
          .parquet(f"{self.path(table)}/as_of={day}"))
 
-    def write_quarantine(self, rows: DataFrame, day) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/quarantine/load_day={day}")
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Replace the quarantined records of every day that ``rows`` holds."""
+        (rows.withColumn("load_day", F.to_date("fetched_at")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_day").parquet(f"{self.root}/quarantine"))
 
     def write_lookup(self, rows: DataFrame, day) -> None:
         rows.select(*LOOKUP_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/name_lookup/as_of={day}")
 
-    def mark_loaded(self, day) -> None:
-        marker = self.spark.createDataFrame([(True,)], "done boolean")
-        marker.write.mode("overwrite").parquet(f"{self.root}/loaded/day={day}")
+    def mark_loaded(self, *days) -> None:
+        done = self.spark.createDataFrame([(True, day) for day in days], "done boolean, day date")
+        (done.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{self.root}/loaded"))
