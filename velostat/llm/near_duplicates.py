@@ -107,7 +107,7 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document with words: the hash of its text, its band keys, signature and sorted shingles."""
+    """Per distinct text with words: its hash, its band keys, signature and sorted shingles."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
@@ -128,7 +128,8 @@ def sketches(docs: DataFrame) -> DataFrame:
                     ["text_id", "bands", "signature", "shingles"])
 
     return (docs.select("text_id", "text")
-            .mapInArrow(sketch, "text_id long, bands array<long>, signature binary, shingles binary"))
+            .mapInArrow(sketch, "text_id long, bands array<long>, signature binary, shingles binary")
+            .groupBy("text_id").agg(*[F.first(c).alias(c) for c in ("bands", "signature", "shingles")]))
 
 
 @F.pandas_udf(T.BooleanType())
@@ -153,9 +154,7 @@ def _near_duplicates(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """Of the pairs (``a``, ``b``) of texts, those that are near duplicates."""
     pairs = stored(pairs.distinct(), "candidates")
     met = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    known = stored(sketched.select("text_id", "signature", "shingles").join(met, "text_id")
-                   .groupBy("text_id").agg(F.first("signature").alias("signature"),
-                                           F.first("shingles").alias("shingles")), "candidate-texts")
+    known = stored(sketched.select("text_id", "signature", "shingles").join(met, "text_id"), "candidate-texts")
     close = stored(_agreeing(pairs, known, "signature", _signatures_agree), "close-pairs")
     return stored(_agreeing(close, known, "shingles", _texts_agree), "links")
 
@@ -186,7 +185,7 @@ def grouped_texts(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     further band, over and over, until its parts are small, belong to one group
     or have used up all bands; the texts of one part then agree in every slot.
     """
-    entries = stored(sketched.select("text_id", F.posexplode("bands").alias("band", "key")).distinct()
+    entries = stored(sketched.select("text_id", F.posexplode("bands").alias("band", "key"))
                      .withColumn("group", F.col("text_id")), "bands")
     members = _bucketed(entries)
     groups = connected_components(_near_duplicates(_pairs_with_ends(members), sketched))
@@ -209,7 +208,7 @@ def grouped_texts(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
         further = F.col("bands")[(F.col("band") + depth) % BANDS]
         entries = (many.select("key", "band", "text_id", "group")
                    .join(sketched.select("text_id", "bands"), "text_id")
-                   .select("text_id", "band", "group", F.xxhash64("key", further).alias("key")).distinct())
+                   .select("text_id", "band", "group", F.xxhash64("key", further).alias("key")))
     links = _near_duplicates(candidates, sketched)
     if links.isEmpty():
         return groups
