@@ -9,6 +9,7 @@ the name they end up in is and how random they look.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
@@ -28,8 +29,9 @@ KINDS = ("assign", "access", "hex", "named")
 
 SIGN = re.compile(r"=>|:=|(?<![=!<>:+*/-])[:=](?![=/:])")
 NAME = re.compile(r"""([A-Za-z_][\w.\-]{0,63})["'\])]?[ \t]*$""", re.ASCII)
-VALUE = re.compile(r"""[ \t]*(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|([A-Za-z_]\w{0,63})(?=\s*(?:[;,+)}\n]|$))|([^\s"',;(){}\[\]]{1,512}))""",
-                   re.ASCII)
+QUOTED = re.compile(r"""[ \t]*(?:"([^"\n]+)"|'([^'\n]+)')""")
+WORD = re.compile(r"[ \t]*([A-Za-z_]\w*+)(?=\s*(?:[;,+)}\n]|$))", re.ASCII)
+PLAIN = re.compile(r"""[ \t]*([^\s"',;(){}\[\]]+)""")
 JOIN = re.compile(r"[ \t]*[+.][ \t]*(?=[\"'A-Za-z_])")
 # How much each part of a name suggests a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8,
@@ -55,43 +57,110 @@ def sensitivity(name: str) -> float:
     return max(SENSITIVE.get(part, 0.0) for part in joined)
 
 
-def randomness(literal: str) -> float:
+class Literal:
+    """A value, written at one place of the text or joined from ``parts``."""
+
+    def __init__(self, text: str, start: int, end: int, parts: tuple[Literal, ...] = ()):
+        self.text, self.start, self.end, self.parts = text, start, end, parts
+
+    @functools.cached_property
+    def characters(self) -> Counter:
+        """How often each character occurs."""
+        if not self.parts:
+            return Counter(self.text[self.start:self.end])
+        counts = Counter()
+        for part in self.parts:
+            counts.update(part.characters)
+        return counts
+
+    def places(self, seen: set[Literal]) -> list[tuple[int, int]]:
+        """Where all its parts are written, except those in ``seen``, which then has them too."""
+        found, waiting = [], [self]
+        while waiting:
+            literal = waiting.pop()
+            if literal not in seen:
+                seen.add(literal)
+                waiting += literal.parts
+                if not literal.parts:
+                    found.append((literal.start, literal.end))
+        return found
+
+
+def randomness(literal: Literal) -> float:
     """From 0 for a plain word or a placeholder to 1 for an evenly mixed string."""
-    if len(literal) < LEAST_LENGTH or literal.isalpha() or re.search(r"[${}<>\s]", literal):
+    counts = literal.characters
+    length = sum(counts.values())
+    if length < LEAST_LENGTH or all(map(str.isalpha, counts)) or any(c in "${}<>" or c.isspace() for c in counts):
         return 0.0
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
+    bits = -sum(share * math.log2(share) for n in counts.values() if (share := n / length))
     return min(1.0, bits / 3.0)
 
 
-def assigned_literals(text: str) -> list[tuple[str, str, int, int]]:
-    """Every (name, literal, start, end) that the text assigns, names and joins resolved.
+def _joined(text: str, at: int, known: dict[str, Literal]) -> tuple[list[Literal], bool]:
+    """The literals that the value at ``at`` joins, and whether they are all of it.
 
-    A resolved literal stands where its first part was written.
+    Only quoted literals and names of known ones are joined. Another name
+    before a quoted literal adds nothing.
     """
-    known: dict[str, tuple[str, int, int]] = {}
+    parts, whole = [], True
+    while True:
+        if value := QUOTED.match(text, at):
+            parts.append(Literal(text, *value.span(value.lastindex)))
+        elif not (value := WORD.match(text, at)):
+            return parts, False
+        elif value[1] in known:
+            parts.append(known[value[1]])
+        else:
+            whole = False
+        following = JOIN.match(text, value.end())
+        if not following:
+            return parts, whole
+        at = following.end()
+
+
+def assigned_literals(text: str) -> list[tuple[str, Literal]]:
+    """Every name and literal that the text assigns, names and joins resolved."""
+    known: dict[str, Literal] = {}
     pairs = []
+    plain_end = 0
     for sign in SIGN.finditer(text):
         name = NAME.search(text, max(0, sign.start() - 70), sign.start())
         if not name:
             continue
-        literal, at, place = "", sign.end(), None
-        while value := VALUE.match(text, at):
-            group = value.lastindex
-            part, span = value[group], value.span(group)
-            if group == 3 and part in known:
-                part, *span = known[part]
-            literal, place = literal + part, place or tuple(span)
-            at = value.end()
-            joined = JOIN.match(text, at)
-            if not joined or group == 4 or len(literal) > 4096:
-                break
-            at = joined.end()
-        if place:
-            known[name[1]] = (literal, *place)
-            pairs.append((name[1], literal, *place))
+        parts, whole = _joined(text, sign.end(), known)
+        if not whole:
+            # Values that begin within one run of characters share its end.
+            place = (sign.end(), plain_end)
+            if sign.end() >= plain_end and (plain := PLAIN.match(text, sign.end())):
+                place = plain.span(1)
+                plain_end = place[1]
+            if place[0] < place[1]:
+                known[name[1]] = Literal(text, *place)
+                pairs.append((name[1], known[name[1]]))
+        if parts:
+            literal = parts[0]
+            if len(parts) > 1:
+                literal = Literal(text, 0, 0, tuple(parts))
+                # Counted now, from parts that are counted, so that long chains of names need no recursion.
+                literal.characters
+            known[name[1]] = literal
+            pairs.append((name[1], literal))
     return pairs
 
 
+def named_secrets(text: str) -> set[Span]:
+    """Every part of each literal that its name and its looks make a secret."""
+    spans, seen, last = set(), set(), (0, 0)
+    for name, literal in assigned_literals(text):
+        weight = sensitivity(name)
+        inside = not literal.parts and last[0] <= literal.start and literal.end <= last[1]
+        if weight and not inside and weight * randomness(literal) >= LEAST_SCORE:
+            places = literal.places(seen)
+            spans.update(Span(start, 3, end, start) for start, end in places)
+            last = max(places, default=last)
+    return spans
+
+
 def find(text: str) -> list[Span]:
     """All secrets of a text in order of their start, then kind; offsets count code points."""
     spans = [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
@@ -99,9 +168,7 @@ def find(text: str) -> list[Span]:
         spans += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     if ":" in text or "=" in text:
         spans += [Span(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        named = {Span(start, 3, end, start) for name, literal, start, end in assigned_literals(text)
-                 if sensitivity(name) * randomness(literal) >= LEAST_SCORE}
-        spans += [s for s in named if not any(b.start <= s.start and s.end <= b.end for b in spans)]
+        spans += [s for s in named_secrets(text) if not any(b.start <= s.start and s.end <= b.end for b in spans)]
     return sorted(spans)
 
 
