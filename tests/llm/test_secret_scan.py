@@ -1,4 +1,4 @@
-"""Secrets of any length and in parts. All credentials here are made up."""
+"""Secrets of any length, in parts, and under names that end in "key". All credentials here are made up."""
 
 import random
 import string
@@ -27,6 +27,14 @@ def test_long_and_joined_literals_are_redacted_whole():
         'a = "[redacted]"\npassphrase = a + other + "[redacted]"')
 
 
+def test_generated_values_of_keys_are_secrets():
+    for name in ("encryption_key", "signing_key", "stripeKey"):
+        assert redacted(f'{name} = "sk_live_{generated(24)}"') == f'{name} = "[redacted]"'
+    harmless = ('cache_key = "user_profile_settings_v2"\nsort_key: "created_at_2024-05-01"\n'
+                'key = "getUserProfileByName2"\nprimary_key = customer_id_01\n')
+    assert redacted(harmless) == harmless
+
+
 def test_time_grows_with_the_text_only():
     began = time.process_time()
     for text in ("token=" * 50_000, "a:" * 100_000, 'pwd = pwd + "x9"\n' * 20_000, "a = 'x1'\n" + "a = a + a\n" * 3000):

@@ -33,11 +33,14 @@ QUOTED = re.compile(r"""[ \t]*(?:"([^"\n]+)"|'([^'\n]+)')""")
 WORD = re.compile(r"[ \t]*([A-Za-z_]\w*+)(?=\s*(?:[;,+)}\n]|$))", re.ASCII)
 PLAIN = re.compile(r"""[ \t]*([^\s"',;(){}\[\]]+)""")
 JOIN = re.compile(r"[ \t]*[+.][ \t]*(?=[\"'A-Za-z_])")
+# Where characters change their kind, other than from a capital to a small letter.
+CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 # How much each part of a name suggests a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8,
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "privatekey": 1.0, "accesskey": 1.0,
              "auth": 0.6, "signature": 0.5, "key": 0.4}
 LEAST_LENGTH = 8
+GENERATED_LENGTH = 16
 LEAST_SCORE = 0.5
 REDACTED = "[redacted]"
 
@@ -64,14 +67,15 @@ class Literal:
         self.text, self.start, self.end, self.parts = text, start, end, parts
 
     @functools.cached_property
-    def characters(self) -> Counter:
-        """How often each character occurs."""
+    def characters(self) -> tuple[Counter, int]:
+        """How often each character occurs, and how often their kind changes."""
         if not self.parts:
-            return Counter(self.text[self.start:self.end])
+            written = self.text[self.start:self.end]
+            return Counter(written), len(CHANGE.findall(written))
         counts = Counter()
         for part in self.parts:
-            counts.update(part.characters)
-        return counts
+            counts.update(part.characters[0])
+        return counts, sum(part.characters[1] for part in self.parts)
 
     def places(self, seen: set[Literal]) -> list[tuple[int, int]]:
         """Where all its parts are written, except those in ``seen``, which then has them too."""
@@ -87,13 +91,17 @@ class Literal:
 
 
 def randomness(literal: Literal) -> float:
-    """From 0 for a plain word or a placeholder to 1 for an evenly mixed string."""
-    counts = literal.characters
+    """From 0 for a plain word or a placeholder to 1 for an evenly mixed string, and 1.5 for a generated one.
+
+    In generated strings letters, digits and capitals alternate, which names
+    made of words and numbers seldom do.
+    """
+    counts, changes = literal.characters
     length = sum(counts.values())
     if length < LEAST_LENGTH or all(map(str.isalpha, counts)) or any(c in "${}<>" or c.isspace() for c in counts):
         return 0.0
     bits = -sum(share * math.log2(share) for n in counts.values() if (share := n / length))
-    return min(1.0, bits / 3.0)
+    return 1.5 if length >= GENERATED_LENGTH and bits >= 3 and 4 * changes >= length else min(1.0, bits / 3.0)
 
 
 def _joined(text: str, at: int, known: dict[str, Literal]) -> tuple[list[Literal], bool]:
