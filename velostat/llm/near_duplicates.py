@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,44 +175,83 @@ def _pairs_with_ends(members: DataFrame) -> DataFrame:
             .select(F.least("text_id", "end.text_id").alias("a"), F.greatest("text_id", "end.text_id").alias("b")))
 
 
+def _regrouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of each bucket with the groups they belong to by now."""
+    return (entries.select("key", "text_id").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
+            .select("text_id", "key", F.coalesce("component", "text_id").alias("group")))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after the links (``a``, ``b``) have joined some of them."""
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def _across_groups(entries: DataFrame) -> DataFrame:
+    """Every pair of texts that share a key but no group."""
+    others = entries.select("key", F.col("text_id").alias("b"), F.col("group").alias("other"))
+    return (entries.join(others, "key").where((F.col("text_id") < F.col("b")) & (F.col("group") != F.col("other")))
+            .select(F.col("text_id").alias("a"), "b"))
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """Per text: its rarest shingles as ``key``, as many as make up just over 1 - SIMILARITY of its weight.
+
+    The similarity of two texts is at most the weight they share. If it reaches
+    SIMILARITY, neither text can have all of these shingles to itself, and as
+    all texts rank shingles alike, both have one of them in common.
+    """
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text_id, group, raw in zip(*(column.to_pylist() for column in batch.columns)):
+                found, counts = np.unique(np.frombuffer(raw, np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(found), text_id)), pa.array(np.full(len(found), group)),
+                    pa.array(found.astype(np.int64)), pa.array(counts / counts.sum())],
+                    ["text_id", "group", "key", "weight"])
+
+    weighed = stored(texts.select("text_id", "group", "shingles")
+                     .mapInArrow(weigh, "text_id long, group long, key long, weight double"), "shingles")
+    ranked = weighed.join(weighed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")), "key")
+    rarer = Window.partitionBy("text_id").orderBy("texts", "key").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranked.withColumn("rarer", F.coalesce(F.sum("weight").over(rarer), F.lit(0.0)))
+            .where(F.col("rarer") <= 1 - SIMILARITY + 1e-9).select("text_id", "group", "key"))
+
+
 def grouped_texts(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     """``node`` and ``component`` of every text that has near duplicates.
 
     Texts that share a band meet in its bucket. First each text is compared
     with two texts of its bucket, which joins most near duplicates into
     groups. After that only texts of different groups are compared: every such
-    pair in buckets of at most ``small`` texts. A larger bucket is divided by a
-    further band, over and over, until its parts are small, belong to one group
-    or have used up all bands; the texts of one part then agree in every slot.
+    pair in buckets of at most ``small`` texts. Texts of larger buckets that
+    still hold several groups are compared if they share one of their rarest
+    shingles, as all near duplicates do. A long passage that many texts
+    share then makes no pairs.
     """
-    entries = stored(sketched.select("text_id", F.posexplode("bands").alias("band", "key"))
-                     .withColumn("group", F.col("text_id")), "bands")
-    members = _bucketed(entries)
+    members = _bucketed(stored(sketched.select("text_id", F.explode("bands").alias("key"))
+                               .withColumn("group", F.col("text_id")), "bands"))
     groups = connected_components(_near_duplicates(_pairs_with_ends(members), sketched))
     # In a bucket of three texts, the two ends have met all others.
-    entries = (members.where(F.col("size") > 3).select("text_id", "band", "key")
-               .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .select("text_id", "band", "key", F.coalesce("component", "text_id").alias("group")))
-    candidates = None
-    for depth in range(1, BANDS + 1):
-        members = _bucketed(stored(entries, "bands"))
-        few = members.where(F.col("size") <= small).select("key", "text_id", "group")
-        others = few.select("key", F.col("text_id").alias("b"), F.col("group").alias("other"))
-        pairs = (few.join(others, "key").where((F.col("text_id") < F.col("b")) & (F.col("group") != F.col("other")))
-                 .select(F.col("text_id").alias("a"), "b"))
-        many = members.where(F.col("size") > small)
-        pairs = pairs.unionByName(_pairs_with_ends(many))
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
-        if depth == BANDS or many.isEmpty():
-            break
-        further = F.col("bands")[(F.col("band") + depth) % BANDS]
-        entries = (many.select("key", "band", "text_id", "group")
-                   .join(sketched.select("text_id", "bands"), "text_id")
-                   .select("text_id", "band", "group", F.xxhash64("key", further).alias("key")))
-    links = _near_duplicates(candidates, sketched)
-    if links.isEmpty():
+    members = _bucketed(stored(_regrouped(members.where(F.col("size") > 3), groups), "bands"))
+    many = members.where(F.col("size") > small)
+    pairs = _across_groups(members.where(F.col("size") <= small)).unionByName(_pairs_with_ends(many))
+    groups = _merged(groups, _near_duplicates(pairs, sketched))
+    if many.isEmpty():
         return groups
-    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    left = _bucketed(stored(_regrouped(many, groups), "bands")).select("text_id", "group").distinct()
+    rare = stored(rarest_shingles(sketched.join(left, "text_id")), "rarest-shingles")
+    return _merged(groups, _near_duplicates(_across_groups(_bucketed(rare)), sketched))
+
+
+def text_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``text_id`` (a hash of the text) and ``component``, equal for near duplicates."""
+    texts = ids_and_texts(docs).withColumn("text_id", F.xxhash64("text"))
+    component = (grouped_texts(stored(sketches(texts), "sketches"), small)
+                 .select(F.col("node").alias("text_id"), "component"))
+    return stored(texts.select("doc_id", "text_id").join(component, "text_id", "left")
+                  .select("doc_id", "text_id", F.coalesce("component", "text_id").alias("component")), "grouped")
 
 
 def near_duplicate_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
@@ -222,10 +261,6 @@ def near_duplicate_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFra
     counts as empty. A text without near duplicates is its own group. Null ids
     never name a group unless all its ids are null.
     """
-    texts = ids_and_texts(docs).withColumn("text_id", F.xxhash64("text"))
-    component = (grouped_texts(stored(sketches(texts), "sketches"), small)
-                 .select(F.col("node").alias("text_id"), "component"))
-    grouped_ids = stored(texts.select("doc_id", "text_id").join(component, "text_id", "left")
-                         .select("doc_id", F.coalesce("component", "text_id").alias("component")), "grouped")
+    grouped_ids = text_groups(docs, small)
     names = stored(grouped_ids.groupBy("component").agg(F.min("doc_id").alias("group_id")), "group-names")
     return grouped_ids.join(names, "component").select("doc_id", "group_id")
