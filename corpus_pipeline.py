@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.llm import decontamination, near_duplicates, packing, quality_classifier, secret_scan
-from velostat.llm.common import read_table, stored
+from velostat.llm.common import read_table, stored, whole_text
 from velostat.llm.encoding import tokenizer_path
 from velostat.llm.queries import WORD_TOKENIZER
 
@@ -22,22 +22,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one the group is named after.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that share that id, the one whose text sorts last stays. Documents
-    without an id stay only if their whole group has none.
+    Documents without an id come last, and of different texts that share the
+    id, the one whose hash is smallest stays. Different documents all stay,
+    whatever their ids.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select("doc_id").distinct()
-    kept = docs.join(leaders, docs["doc_id"].eqNullSafe(leaders["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    leaders = (near_duplicates.text_groups(docs).groupBy("component").agg(F.min(rank).alias("first"))
+               .select(F.col("first.doc_id").alias("_leader"), F.col("first.text_id").alias("_text_id")))
+    texts = docs.withColumn("_text_id", F.xxhash64(whole_text(docs)))
+    return (texts.join(leaders, (texts["_text_id"] == leaders["_text_id"])
+                       & texts["doc_id"].cast("long").eqNullSafe(leaders["_leader"]), "left_semi")
+            .dropDuplicates(["_text_id"]).drop("_text_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that quote a benchmark item with its answer."""
+    """Drop documents that quote a benchmark item with its answer.
+
+    They are told by their texts, as different documents can share an id or have none.
+    """
     items = decontamination.with_parts(read_table(spark, folder, "benchmark"))
-    leaked = stored(decontamination.leaked_items(docs, items).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    texts = docs.select(F.xxhash64(whole_text(docs)).alias("doc_id"), "text")
+    leaked = stored(decontamination.leaked_items(texts, items).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked")
+    return docs.join(leaked, F.xxhash64(whole_text(docs)) == leaked["_leaked"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
