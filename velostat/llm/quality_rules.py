@@ -2,7 +2,7 @@
 
 Every word gives two character n-grams: how it begins and how it ends, signs
 included. Hashed into ``BUCKETS``, they are counted in the whole corpus and in
-a sample of trusted documents. A document's score is the mean log-ratio of both
+all trusted documents. A document's score is the mean log-ratio of both
 frequencies over its n-grams: text like the trusted text scores near or above
 0, text that fits only the raw corpus far below.
 """
@@ -19,8 +19,6 @@ from velostat.llm.labels import known_labels
 
 BUCKETS = 1 << 14
 GRAM = 3
-# Trusted documents that the target frequencies are taken from, at most.
-TRUSTED_DOCUMENTS = 20_000
 LEAST_SCORE = -0.35
 LEAST_WORDS = 20
 WINDOW = 8
@@ -87,8 +85,7 @@ def with_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     others, those that score below ``LEAST_SCORE`` go. Null and empty texts
     have no words and fail. Repeated rows are judged each.
     """
-    trusted = F.broadcast(known_labels(labels, "quality").where("label = 1")
-                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).select("doc_id"))
+    trusted = known_labels(labels, "quality").where("label = 1").select("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(docs))
     ratios = log_ratios(gram_counts(texts.join(trusted, "doc_id")), gram_counts(texts))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
