@@ -1,102 +1,156 @@
-"""The stored daily load: replay, resume after a stop, and reload of a day."""
+"""The stored load: replay, refused runs, stops, late days, withdrawn runs, streams and SQL."""
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
-from velostat.plans import consolidate as C
 from velostat.plans import pipeline as P
-from velostat.plans import star as S
 from velostat.plans.model import WarehouseModel
+from velostat.plans.responses import REJECTED_RECORDS, RUN_VERDICTS, fact_lineage, load_responses
+from velostat.plans.sql_views import run_sql
 from velostat.sources import warehouse as W
-from velostat.sources.tables import read_raw
+from velostat.sources.tables import POLL_TABLES, read_raw
+from velostat.streaming.ingest import FeedIngest
 
-DAYS = 3
+FIRST = dt.date(2024, 10, 1)
+
+
+def day(n: int) -> dt.date:
+    return FIRST + dt.timedelta(n - 1)
 
 
 @pytest.fixture(scope="module")
 def raws(spark, data_dir):
+    """The first four load days, kept in memory."""
     full = read_raw(spark, f"{data_dir}/odd")
-    end = F.lit("2024-10-04").cast("timestamp_ntz")  # the first three load days
-    return {k: v.where(F.col("fetched_at") < end) for k, v in full.items()}
+    return {k: v.where(F.to_date("fetched_at") < F.lit(day(5))).cache() for k, v in full.items()}
 
 
-def expected(raws):
-    m = WarehouseModel(raws)
-    return {
-        W.CITY_HISTORY: m.city_history,
-        W.STATION_HISTORY: m.station_history,
-        W.STATEMENT_HISTORY: m.statement_history,
-        W.DIM_CITY: m.dim_city,
-        W.DIM_STATION: m.dim_station,
-        W.FACT: m.fact,
-    }
+def new_warehouse(spark) -> W.Warehouse:
+    return W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
 
 
 def assert_same_tables(wh, raws):
-    for table, want in expected(raws).items():
-        got = wh.table(table).select(*want.columns)
-        d = diff(rows_of_spark(got), rows_of_spark(want))
+    m = WarehouseModel(raws)
+    expected = {W.CITY_HISTORY: m.city_history, W.STATION_HISTORY: m.station_history,
+                W.STATEMENT_HISTORY: m.statement_history, W.DIM_CITY: m.dim_city, W.DIM_STATION: m.dim_station, W.FACT: m.fact}
+    for table, want in expected.items():
+        d = diff(rows_of_spark(wh.table(table).select(*want.columns)), rows_of_spark(want))
         assert not d, f"{table}: {d}"
 
 
-def test_replay_equals_set_based_model(spark, raws):
-    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
-    assert len(P.replay(spark, raws, wh)) == DAYS
-    assert_same_tables(wh, raws)
-    # Loading a completed day again changes nothing.
-    P.daily_load(spark, raws, wh, dt.date(2024, 10, 3))
-    assert_same_tables(wh, raws)
-
+def without(raws, condition):
+    return {name: rows.where(~condition) for name, rows in raws.items()}
 
-def test_resume_after_stop_inside_a_write(spark, raws):
-    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
-    stop_day = dt.date(2024, 10, 2)
 
-    class Stop(Exception):
-        pass
+def test_a_stopped_replay_resumes_and_loading_again_changes_nothing(spark, raws):
+    wh = new_warehouse(spark)
 
-    def stop(day, step):
-        if day == stop_day and step == W.STATION_HISTORY:
-            # Leave half of the day's statement rows behind, as a killed writer would.
-            part = C.statement_history_from(WarehouseModel(P.day_slice(raws, day)).day_records)
-            (part.where(F.abs(F.hash("station_id")) % 2 == 0)
-             .write.mode("append").partitionBy("created_date")
-             .parquet(wh.path(W.STATEMENT_HISTORY)))
-            raise Stop()
+    def stop(first, table):
+        if first == day(3) and table == W.STATION_HISTORY:
+            raise InterruptedError
 
-    with pytest.raises(Stop):
-        P.replay(spark, raws, wh, on_step=stop)
-    assert wh.loaded_days() == [dt.date(2024, 10, 1)]
-    assert P.replay(spark, raws, wh) == [dt.date(2024, 10, 2), dt.date(2024, 10, 3)]
+    with pytest.raises(InterruptedError):
+        P.replay(raws, wh, on_step=stop, days_at_once=2)
+    wh = W.Warehouse(spark, wh.root)
+    assert wh.loaded_days() == [day(1), day(2)]
+    assert_same_tables(wh, without(raws, F.to_date("fetched_at") > F.lit(day(2))))
+    assert P.replay(raws, wh, days_at_once=2) == [day(3), day(4)]
     assert_same_tables(wh, raws)
-
-
-def test_missing_feed_refuses_the_day(spark, raws):
-    wh = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
-    broken = dict(raws)
-    broken["nantes_station_rows"] = raws["nantes_station_rows"].where(
-        F.to_date("fetched_at") != F.lit("2024-10-01").cast("date"))
-    with pytest.raises(P.LoadRefused):
-        P.daily_load(spark, broken, wh, dt.date(2024, 10, 1))
-    assert wh.loaded_days() == []
-
-
-def test_fact_over_runs_keeps_earlier_city_row(spark):
-    # Two polls of one day made up for the test: the station moves city in
-    # the second poll, so the day keeps one fact row per city.
-    polls = spark.createDataFrame(
-        [("PARIS-1", "75056", 5, 1, dt.date(2024, 12, 3), dt.datetime(2024, 12, 3, 6)),
-         ("PARIS-1", "94080", 2, 0, dt.date(2024, 12, 3), dt.datetime(2024, 12, 3, 18))],
-        "id string, city_code string, bicycle_docks_available int, bicycle_available int, "
-        "created_date date, fetched_at timestamp_ntz")
-    polls = polls.withColumn("last_statement_date", F.col("created_date"))
-    communes = spark.createDataFrame(
-        [("75056", dt.datetime(2024, 12, 3, 6)), ("94080", dt.datetime(2024, 12, 3, 6)),
-         ("75056", dt.datetime(2024, 12, 3, 18)), ("94080", dt.datetime(2024, 12, 3, 18))],
-        "code string, fetched_at timestamp_ntz")
-    got = {r["city_id"]: r["bicycle_available"] for r in S.fact_over_runs(polls, communes).collect()}
-    assert got == {"75056": 1, "94080": 0}
+    before = wh.at(wh.version)
+    P.daily_load(raws, wh, day(2))
+    assert all(tuple(r)[1:] == (0, 0, 0) for r in P.table_changes(before, wh).collect())
+    named = run_sql(spark, wh, "SELECT count(*) AS n FROM fact_station_statement JOIN dim_city ON id = city_id").first()["n"]
+    assert named == wh.table(W.FACT).count()
+
+
+def test_a_run_without_one_feed_counts_nowhere_and_later_runs_load(spark, raws):
+    run = raws["nantes_station_rows"].where(F.to_date("fetched_at") == F.lit(day(2))).agg(F.min("fetched_at")).first()[0]
+    is_run = F.col("fetched_at") == F.lit(run.isoformat()).cast("timestamp_ntz")
+    broken = raws | {"nantes_station_rows": raws["nantes_station_rows"].where(~is_run)}
+    wh = new_warehouse(spark)
+    P.replay(broken, wh)
+    assert_same_tables(wh, without(raws, is_run))
+    refused = wh.read_parts(W.REFUSED_RUNS, spark.createDataFrame([], "run_at timestamp_ntz, reason string").schema).collect()
+    assert [tuple(r) for r in refused] == [(run, "no rows from nantes")]
+
+
+def test_a_late_day_and_withdrawn_runs_leave_the_tables_of_an_ordered_replay(spark, raws):
+    # Made-up communes: on the second day alone, the register gives a station's city another code.
+    names = raws["nantes_station_rows"].where("contract_name IS NOT NULL").agg(F.mode(F.lower("contract_name"))).first()[0]
+    moved = raws["commune_rows"].where(F.to_date("fetched_at") == F.lit(day(2))).limit(1).withColumns(
+        {"code": F.lit("99999"), "nom": F.lit(names)})
+    later = raws["commune_rows"].where((F.to_date("fetched_at") == F.lit(day(2))) | (F.lower("nom") != names))
+    raws = raws | {"commune_rows": later.unionByName(moved)}
+    is_late = F.to_date("fetched_at") == F.lit(day(2))
+    wh = new_warehouse(spark)
+    P.replay(without(raws, is_late), wh)
+    P.replay(raws, wh)
+    assert_same_tables(wh, raws)
+    before = wh.at(wh.version)
+    runs = [r[0] for r in raws["commune_rows"].where(is_late).select("fetched_at").distinct().collect()]
+    P.withdraw(raws, wh, runs)
+    assert_same_tables(wh, without(raws, is_late))
+    assert {r["created_date"] for r in P.fact_changes(before, wh).where("change = 'removed'").collect()} >= {day(2)}
+    version = wh.version
+    P.withdraw(raws, wh, runs)
+    assert wh.version == version
+
+
+def test_a_stream_resumes_and_takes_late_rows(spark, raws, tmp_path):
+    early = F.pmod(F.hash(F.col("fetched_at").cast("string"), F.rand(1)), F.lit(2)) == 0
+    for name in POLL_TABLES:
+        raws[name].where(early).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    root = f"{tmp_path}/store"
+    FeedIngest(spark, root).run(str(tmp_path))
+    for name in POLL_TABLES:
+        raws[name].where(~early).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    class Stopped(FeedIngest):
+        def _refresh_figures(self, before):
+            raise InterruptedError
+
+    with pytest.raises(Exception, match="InterruptedError"):
+        Stopped(spark, root).run(str(tmp_path))
+    ingest = FeedIngest(spark, root)
+    ingest.run(str(tmp_path))
+    assert_same_tables(ingest.warehouse, raws)
+    fact = WarehouseModel(raws).fact
+    figures = {(r["created_date"], r["city_id"]): r["stations"] for r in ingest.daily_figures().collect()}
+    assert figures == {(r[0], r[1]): r[2] for r in fact.groupBy("created_date", "city_id").agg(
+        F.count_distinct("station_id")).collect()}
+
+
+def bodies(bikes: int, city: str = "00007") -> dict[str, str]:
+    """Made-up answers of the three feeds."""
+    station = {"stationcode": "1", "name": "A", "code_insee_commune": city, "capacity": "12", "numbikesavailable": bikes,
+               "numdocksavailable": 3, "duedate": "2024-12-02T06:00:00+01:00", "coordonnees_geo": {"lon": 2.0, "lat": 48.0}}
+    return {"communes": json.dumps([{"code": "00007", "nom": "Ville"}, {"code": "00008", "nom": "Autre"}]),
+            "paris": json.dumps([station | {"stationcode": None}, station, station]),
+            "nantes": json.dumps([{"number": 5, "contract_name": "ville", "available_bikes": 1, "available_bike_stands": 2},
+                                  {"number": 6, "contract_name": "ville", "available_bikes": "many"}])}
+
+
+def test_load_from_response_bodies(spark):
+    runs = [dt.datetime(2024, 12, 2, 6), dt.datetime(2024, 12, 2, 12), dt.datetime(2024, 12, 2, 18), dt.datetime(2024, 12, 3, 6)]
+    answers = [bodies(4), bodies(9) | {"nantes": "[{"}, bodies(5, "00008"), bodies(7) | {"communes": "[]"}]
+    rows = [(10 * i + j, run, feed, j, 200, body)
+            for i, (run, answer) in enumerate(zip(runs, answers)) for j, (feed, body) in enumerate(answer.items())]
+    rows.append((99, runs[3], "paris", 9, 503, ""))
+    responses = spark.createDataFrame(rows, "response_id long, run_at timestamp_ntz, feed string, page long, status int, body string")
+    wh = new_warehouse(spark)
+    expected = {("PARIS-1", "00007", 4), ("PARIS-1", "00008", 5), ("NANTES-5", "00007", 1)}
+    for _ in range(2):
+        facts = load_responses(responses, wh).collect()
+        assert {(r["station_id"], r["city_id"], r["bicycle_available"]) for r in facts} == expected and len(facts) == 3
+    verdicts = wh.read_parts(RUN_VERDICTS, spark.createDataFrame([], "run_at timestamp_ntz, reason string").schema)
+    assert {r["run_at"]: r["reason"] for r in verdicts.collect()} == {
+        runs[0]: None, runs[1]: "nantes left no record to load", runs[2]: None, runs[3]: "communes left no record to load"}
+    rejected = wh.read_parts(REJECTED_RECORDS, spark.createDataFrame([], "feed string, reason string").schema)
+    assert rejected.where("reason = 'bad_count'").count() == 3 and rejected.where("reason = 'null_key'").count() == 4
+    sources = {(r["station_id"], r["city_id"]): (r["response_id"], r["position"]) for r in fact_lineage(responses).collect()}
+    assert sources == {("PARIS-1", "00007"): (1, 1), ("PARIS-1", "00008"): (21, 1), ("NANTES-5", "00007"): (22, 0)}

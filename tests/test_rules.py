@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from velostat.functions import payload as P
 from velostat.functions.columns import strict_bigint
 from velostat.plans import learn, reports, star
 from velostat.sources import landing
+from velostat.sources.published import PublishedStore
 
 DAY = dt.date(2024, 10, 1)
 
@@ -59,6 +61,29 @@ def test_a_second_landing_merges_into_the_store(spark, tmp_path):
     schema = "fetch_id long, feed string, page int, fetched_at timestamp_ntz, status int, body string"
     first = spark.createDataFrame([(1, "paris", 1, at(6), 200, "old"), (2, "paris", 2, at(6), 200, "kept")], schema)
     second = spark.createDataFrame([(3, "paris", 1, at(9), 200, "new"), (4, "paris", 3, at(9), 500, "bad")], schema)
-    landing.land(spark, first, f"{tmp_path}/store")
-    rows = landing.land(spark, second, f"{tmp_path}/store").collect()
+    landing.land(first, PublishedStore(spark, f"{tmp_path}/store"))
+    store = PublishedStore(spark, f"{tmp_path}/store")
+    before = PublishedStore(spark, f"{tmp_path}/store")
+
+    def stop():
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        landing.land(second, store, before_publishing=stop)
+    assert {r["page"]: r["body"] for r in landing.read_landed(before).collect()} == {1: "old", 2: "kept"}
+    rows = landing.land(second, store).collect()
     assert {r["page"]: r["body"] for r in rows} == {1: "new", 2: "kept"}
+    assert [tuple(r)[2:] for r in landing.landing_changes(before, store).collect()] == [(1, 1, 0)]
+
+
+def test_facts_of_the_last_day_need_a_listed_city_and_a_station_that_day(spark):
+    records = spark.createDataFrame(
+        [("s1", "00007", DAY), ("s1", "00008", DAY + dt.timedelta(1)), ("s2", "00007", DAY),
+         ("s3", "00000", DAY + dt.timedelta(1)), ("s4", None, DAY + dt.timedelta(1)), ("s5", "2A004", DAY + dt.timedelta(1))],
+        "id string, city_code string, created_date date")
+    records = records.select("*", F.lit(4).alias("bicycle_docks_available"), F.lit(3).alias("bicycle_available"),
+                             F.col("created_date").alias("last_statement_date"))
+    cities = spark.createDataFrame([("00007", DAY), ("00008", DAY + dt.timedelta(1)), ("00000", DAY + dt.timedelta(1)),
+                                    ("2A004", DAY + dt.timedelta(1))], "id string, created_date date")
+    facts = star.fact_statement(records, cities, F.lit("2024-10-02").cast("date")).collect()
+    assert {(r["station_id"], r["city_id"]) for r in facts} == {("s1", "00008"), ("s5", "2A004")}

@@ -27,6 +27,7 @@ STATION_HISTORY_COLUMNS = ("id", "code", "name", "city_name", "city_code", "addr
                            "longitude", "latitude", "status", "created_date", "capacitty")
 STATEMENT_HISTORY_COLUMNS = ("station_id", "bicycle_docks_available", "bicycle_available",
                              "last_statement_date", "created_date")
+DIM_CITY_COLUMNS = ("id", "name", "nb_inhabitants")
 DIM_STATION_COLUMNS = ("id", "code", "name", "address", "longitude", "latitude",
                        "status", "capacitty")
 STATION_BATCH_COLUMNS = STATION_HISTORY_COLUMNS + ("fetched_at",)
@@ -44,9 +45,9 @@ def city_history(commune_rows: DataFrame) -> DataFrame:
     """One row per (commune code, load day) from the latest poll listing it.
 
     Within one poll, repeats of a code keep the greatest population (NULL
-    last), then the greatest name.
+    last), then the greatest name. Rows without a code are left out.
     """
-    rows = commune_rows.select(
+    rows = commune_rows.where(F.col("code").isNotNull()).select(
         F.col("code").alias("id"),
         F.col("nom").alias("name"),
         F.col("population").try_cast("int").alias("nb_inhabitants"),
@@ -107,38 +108,13 @@ def resolve_city_codes(records: DataFrame, city_hist: DataFrame) -> DataFrame:
         "_code", "name_key", "valid_from", "valid_to")
 
 
-def name_lookup_as_of(city_hist: DataFrame) -> DataFrame:
-    """The lookup after the history's last day, with the day each entry was set."""
-    per_day = (city_hist.where(F.col("name").isNotNull())
-               .groupBy(F.lower("name").alias("name_key"), "created_date")
-               .agg(F.max("id").alias("city_code")))
-    return (per_day.groupBy("name_key")
-            .agg(F.max_by(F.struct("city_code", "created_date"), "created_date").alias("_e"))
-            .select("name_key", F.col("_e.city_code").alias("city_code"),
-                    F.col("_e.created_date").alias("set_on")))
-
-
-def upsert_lookup(previous: DataFrame, day_cities: DataFrame) -> DataFrame:
-    """The lookup after one more load day: names seen that day take that day's code."""
-    today = name_lookup_as_of(day_cities)
-    kept = previous.join(today.select("name_key"), "name_key", "left_anti")
-    return kept.select("name_key", "city_code", "set_on").unionByName(today)
-
-
-def resolve_with_lookup(records: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Fill ``city_code`` of name-keyed records of one day from that day's lookup."""
-    table = lookup.select(F.col("name_key").alias("_key"), F.col("city_code").alias("_code"))
-    joined = records.join(table, F.lower(records["city_name"]) == table["_key"], "left")
-    return joined.withColumn("city_code", F.col("_code")).drop("_key", "_code")
-
-
 # --------------------------------------------------------------------------- stations
 
-def feed_records(raw: DataFrame, feed: StationFeed) -> DataFrame:
-    """Every raw record of a station feed, conformed; NULL station codes left out.
+def record_order(feed: StationFeed) -> Column:
+    """Ranks repeats of one station within a poll.
 
-    ``_order`` ranks repeats of one station within a poll: the latest reading
-    instant (NULL last), then the greatest raw columns in table order.
+    The latest reading instant comes first (NULL last), then the greatest raw
+    columns in table order.
     """
     pos = F.col(feed.position)
     order_cols: list[Column | str] = [reading_instant(feed.reading)]
@@ -147,6 +123,12 @@ def feed_records(raw: DataFrame, feed: StationFeed) -> DataFrame:
             order_cols += [pos.isNotNull(), pos["lon"], pos["lat"]]
         else:
             order_cols.append(c)
+    return descending_nulls_last(order_cols)
+
+
+def feed_records(raw: DataFrame, feed: StationFeed) -> DataFrame:
+    """Every raw record of a station feed, conformed, with its ``_order``; NULL station codes left out."""
+    pos = F.col(feed.position)
     return raw.where(F.col(feed.code).isNotNull()).select(
         station_key(feed.prefix, feed.code).alias("id"),
         F.col(feed.code).alias("code"),
@@ -163,7 +145,7 @@ def feed_records(raw: DataFrame, feed: StationFeed) -> DataFrame:
         reading_day(feed.reading).alias("last_statement_date"),
         load_day().alias("created_date"),
         F.col("fetched_at"),
-        descending_nulls_last(order_cols).alias("_order"),
+        record_order(feed).alias("_order"),
     )
 
 
@@ -181,12 +163,13 @@ def feed_batches(raw: DataFrame, feed: StationFeed, city_hist: DataFrame | None)
     return recs.select(*RECORD_COLUMNS)
 
 
-def day_records(raws: dict[str, DataFrame], city_hist: DataFrame) -> DataFrame:
+def day_records(raws: dict[str, DataFrame], city_hist: DataFrame | None) -> DataFrame:
     """The record each station keeps per load day: its latest poll that day.
 
     One aggregation per feed over (station, day) ranks polls by time and then
     repeats within the poll, so both histories come from the same raw record.
-    The name lookup runs after the reduction, on one row per station and day.
+    The name lookup runs after the reduction, on one row per station and day;
+    without ``city_hist``, feeds that only name their city get no city code.
     """
     parts = []
     for feed in STATION_FEEDS:
@@ -194,7 +177,7 @@ def day_records(raws: dict[str, DataFrame], city_hist: DataFrame) -> DataFrame:
         order = F.struct(F.col("fetched_at"), F.col("_order"))
         chosen = latest_per_key(recs.withColumn("_rank", order).drop("_order"),
                                 ["id", "created_date"], F.col("_rank")).drop("_rank")
-        if feed.city_by_name:
+        if feed.city_by_name and city_hist is not None:
             chosen = resolve_city_codes(chosen, city_hist)
         parts.append(chosen.select(*RECORD_COLUMNS))
     return parts[0].unionByName(parts[1])

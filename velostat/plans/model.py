@@ -1,4 +1,4 @@
-"""The warehouse after every poll has been applied, derived straight from the raw tables.
+"""The warehouse after every accepted run, derived straight from the raw tables.
 
 Each property is a lazy DataFrame. Nothing is written; ``velostat.plans.pipeline``
 is the day-by-day load that writes the same tables to storage.
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from velostat.functions.columns import load_day
 from velostat.plans import consolidate as C
 from velostat.plans import star as S
-from velostat.plans.feeds import STATION_FEEDS
-from velostat.sources.tables import COMMUNE_ROWS, NANTES_ROWS, PARIS_ROWS, read_raw
+from velostat.plans.feeds import STATION_FEEDS, StationFeed
+from velostat.plans.runs import accepted_polls
+from velostat.sources.tables import COMMUNE_ROWS, read_raw
 
 
 class WarehouseModel:
@@ -24,21 +25,33 @@ class WarehouseModel:
     def __init__(self, raws: dict[str, DataFrame]):
         self.raws = raws
 
+    @cached_property
+    def accepted(self) -> dict[str, DataFrame]:
+        """The raw rows of runs that all three feeds answered."""
+        return accepted_polls(self.raws)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "WarehouseModel":
         return cls(read_raw(spark, folder))
 
-    @property
-    def commune_rows(self) -> DataFrame:
-        return self.raws[COMMUNE_ROWS]
+    @cached_property
+    def latest_day(self) -> WarehouseModel:
+        """The same warehouse with the readings of the last load day only.
 
-    @property
-    def paris_rows(self) -> DataFrame:
-        return self.raws[PARIS_ROWS]
+        The day filter applies to the raw rows, so no earlier reading is
+        shuffled. City names still resolve from all days of the register.
+        """
+        day = self.latest_station_day
+        one = WarehouseModel(self.raws)
+        one.accepted = {name: rows if name == COMMUNE_ROWS
+                        else rows.where(F.col("fetched_at") >= day.cast("timestamp_ntz"))
+                        for name, rows in self.accepted.items()}
+        one.latest_station_day = day
+        return one
 
     @property
-    def nantes_rows(self) -> DataFrame:
-        return self.raws[NANTES_ROWS]
+    def commune_rows(self) -> DataFrame:
+        return self.accepted[COMMUNE_ROWS]
 
     @cached_property
     def city_history(self) -> DataFrame:
@@ -51,16 +64,26 @@ class WarehouseModel:
     @cached_property
     def day_records(self) -> DataFrame:
         """One record per station and load day (both feeds)."""
-        return C.day_records(self.raws, self.city_history)
+        return C.day_records(self.accepted, self.city_history)
+
+    @cached_property
+    def day_readings(self) -> DataFrame:
+        """As ``day_records``, but without resolving city names."""
+        return C.day_records(self.accepted, None)
 
     @cached_property
     def poll_records(self) -> DataFrame:
         """One record per station and poll (both feeds), city codes resolved."""
-        parts = [C.feed_batches(self.raws[f.table], f, self.city_history) for f in STATION_FEEDS]
+        parts = [C.feed_batches(self.accepted[f.table], f, self.city_history) for f in STATION_FEEDS]
         return parts[0].unionByName(parts[1])
 
-    def feed_batch(self, feed) -> DataFrame:
-        return C.feed_batches(self.raws[feed.table], feed, self.city_history)
+    def station_batch(self, feed: StationFeed) -> DataFrame:
+        """Station records of every poll of a feed, accepted or not."""
+        return C.station_batch(C.feed_batches(self.raws[feed.table], feed, self.city_history))
+
+    def statement_batch(self, feed: StationFeed) -> DataFrame:
+        """Readings of every poll of a feed, accepted or not."""
+        return C.statement_batch(C.poll_records(self.raws[feed.table], feed))
 
     @cached_property
     def shared_day_records(self) -> DataFrame:
@@ -74,7 +97,7 @@ class WarehouseModel:
     @cached_property
     def latest_station_day(self):
         """Greatest load day of the station history, from the raw polls' dates alone."""
-        days = [self.raws[f.table].where(F.col(f.code).isNotNull()).select(F.max(load_day()))
+        days = [self.accepted[f.table].where(F.col(f.code).isNotNull()).select(F.max(load_day()))
                 for f in STATION_FEEDS]
         return F.greatest(*[d.scalar() for d in days])
 
@@ -84,11 +107,11 @@ class WarehouseModel:
 
     @cached_property
     def statement_history(self) -> DataFrame:
-        return C.statement_history_from(self.day_records)
+        return C.statement_history_from(self.day_readings)
 
     @cached_property
     def latest_stations(self) -> DataFrame:
-        return C.latest_day(self.station_history)
+        return self.latest_day.station_history
 
     @cached_property
     def dim_city(self) -> DataFrame:
@@ -100,14 +123,12 @@ class WarehouseModel:
 
     @cached_property
     def run_day(self):
-        """The latest run's day: the greatest poll date over the three raw tables."""
-        days = [t.select(F.max(load_day())) for t in
-                (self.commune_rows, self.paris_rows, self.nantes_rows)]
-        return F.greatest(*[d.scalar() for d in days])
+        """The latest accepted run's day; the register has rows of every such run."""
+        return self.commune_rows.select(F.max(load_day())).scalar()
 
     @cached_property
     def fact_statement(self) -> DataFrame:
-        return S.fact_statement(self.day_records, self.city_history, self.run_day)
+        return S.fact_statement(self.latest_day.day_records, self.city_history, self.run_day)
 
     @cached_property
     def shared_dim_station(self) -> DataFrame:

@@ -51,15 +51,23 @@ def station_preview(latest_stations: DataFrame, n: int = 5) -> DataFrame:
     return latest_stations.orderBy("id").limit(n)
 
 
-def docks_by_city_daily(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+def with_city_names(rows: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """``rows`` with the ``name`` of their ``city_id``, NULL where the dimension lacks it."""
+    names = dim_city.select(F.col("id").alias("city_id"), "name")
+    return rows.join(names, "city_id", "left")
+
+
+def daily_city_figures(fact: DataFrame) -> DataFrame:
     """Per load day and city: free docks, bikes and reporting stations."""
-    daily = (fact.groupBy("created_date", "city_id")
-             .agg(F.sum("bicycle_docks_available").cast("bigint").alias("free_docks"),
-                  F.sum("bicycle_available").cast("bigint").alias("bikes"),
-                  F.count_distinct("station_id").alias("stations")))
-    names = dim_city.select(F.col("id").alias("_id"), "name")
-    joined = daily.join(names, daily["city_id"] == names["_id"], "left")
-    return joined.select("created_date", "city_id", "name", "free_docks", "bikes", "stations")
+    return (fact.groupBy("created_date", "city_id")
+            .agg(F.sum("bicycle_docks_available").cast("bigint").alias("free_docks"),
+                 F.sum("bicycle_available").cast("bigint").alias("bikes"),
+                 F.count_distinct("station_id").alias("stations")))
+
+
+def docks_by_city_daily(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+    """Per load day and city: its name, free docks, bikes and reporting stations."""
+    return with_city_names(daily_city_figures(fact), dim_city).select("created_date", "city_id", "name", "free_docks", "bikes", "stations")
 
 
 def bikes_by_city_mean(fact: DataFrame, dim_city: DataFrame) -> DataFrame:

@@ -202,21 +202,6 @@ SELECT id, code, name, address, longitude, latitude, status, capacitty FROM stat
 WHERE created_date <= DATE '2024-10-31'
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_date DESC) = 1"""
 
-FACT_STATEMENT = _ALL + """
-SELECT s.station_id, s.city_id, s.bicycle_docks_available, s.bicycle_available,
-       s.last_statement_date, (SELECT max(CAST(run_at AS DATE)) FROM runs) AS created_date
-FROM (
-  SELECT st.station_id, sh.city_code AS city_id, st.bicycle_docks_available,
-         st.bicycle_available, CAST(st.last_statement_date AS TIMESTAMP) AS last_statement_date
-  FROM statement_hist st
-  JOIN station_hist sh ON st.station_id = sh.id
-   AND sh.created_date = (SELECT max(created_date) FROM station_hist)
-  JOIN city c ON sh.city_code = c.id
-   AND c.created_date = (SELECT max(created_date) FROM city)
-  WHERE st.created_date = (SELECT max(created_date) FROM statement_hist)
-    AND coalesce(TRY_CAST(sh.city_code AS INTEGER) <> 0, true)
-) s"""
-
 FACT_UPSERT = _ALL + "SELECT * FROM fact"
 
 DOCKS_BY_CITY_DAILY = _ALL + """
@@ -234,23 +219,12 @@ FROM fact f LEFT JOIN dim_city d ON d.id = f.city_id
 GROUP BY f.city_id, d.name"""
 
 CITY_CAPACITY_TOTALS = _ALL + """
-, latest_fact AS (
-  SELECT st.station_id, sh.city_code AS city_id
-  FROM statement_hist st
-  JOIN station_hist sh ON st.station_id = sh.id
-   AND sh.created_date = (SELECT max(created_date) FROM station_hist)
-  JOIN city c ON sh.city_code = c.id AND c.created_date = (SELECT max(created_date) FROM city)
-  WHERE st.created_date = (SELECT max(created_date) FROM statement_hist)
-    AND coalesce(TRY_CAST(sh.city_code AS INTEGER) <> 0, true)
-)
-SELECT f.city_id, d.name, count(DISTINCT f.station_id) AS stations,
-       CAST(sum(s.capacitty) AS BIGINT) AS total_capacity
-FROM (SELECT DISTINCT city_id, station_id FROM latest_fact) f
-LEFT JOIN (SELECT * FROM station_hist
-           WHERE created_date = (SELECT max(created_date) FROM station_hist)) s
-  ON s.id = f.station_id
-LEFT JOIN dim_city d ON d.id = f.city_id
-GROUP BY f.city_id, d.name""".replace("\n, latest_fact", ", latest_fact", 1)
+SELECT s.city_code AS city_id, d.name, count(*) AS stations, CAST(sum(s.capacitty) AS BIGINT) AS total_capacity
+FROM (SELECT * FROM station_hist QUALIFY rank() OVER (ORDER BY created_date DESC) = 1) s
+SEMI JOIN (SELECT * FROM city QUALIFY rank() OVER (ORDER BY created_date DESC) = 1) c ON c.id = s.city_code
+LEFT JOIN dim_city d ON d.id = s.city_code
+WHERE coalesce(TRY_CAST(s.city_code AS INTEGER) <> 0, true)
+GROUP BY ALL"""
 
 UNRESOLVED_STATION_CITIES = _ALL + """
 SELECT s.id, s.city_name, s.city_code,
@@ -505,3 +479,106 @@ SELECT feed, CAST(fetched_at AS DATE) AS day, page, count(*) AS attempts,
        arg_max(status, (fetched_at, fetch_id)) AS last_status
 FROM feed_fetches GROUP BY feed, CAST(fetched_at AS DATE), page
 HAVING count(*) FILTER (WHERE status = 200) = 0"""
+
+# Every pair of stations of a day.
+NEAREST_ALTERNATIVE_STATION = _ALL + """
+, needs AS (
+  SELECT created_date, id, longitude::DOUBLE AS lon, latitude::DOUBLE AS lat, 'bike' AS need,
+         bicycle_available AS n FROM day_rec
+  UNION ALL
+  SELECT created_date, id, longitude::DOUBLE, latitude::DOUBLE, 'dock', bicycle_docks_available FROM day_rec
+),
+pairs AS (
+  SELECT a.created_date, a.id AS station_id, a.need, b.id AS alternative_id,
+         2 * 6371000 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS distance_m
+  FROM needs a JOIN needs b ON a.created_date = b.created_date AND a.need = b.need
+  WHERE a.n = 0 AND b.n > 0 AND a.lat + a.lon + b.lat + b.lon IS NOT NULL
+)
+SELECT n.created_date, n.id AS station_id, n.need, p.alternative_id, p.distance_m
+FROM needs n LEFT JOIN (SELECT * FROM pairs QUALIFY row_number() OVER (
+    PARTITION BY created_date, station_id, need ORDER BY distance_m, alternative_id) = 1) p
+  ON p.created_date = n.created_date AND p.station_id = n.id AND p.need = n.need
+WHERE n.n = 0""".replace("\n, needs", ", needs", 1)
+
+# One row per bike moved.
+STATION_REBALANCING_NEEDS = _ALL + """
+, steps AS (
+  SELECT *, lag(bicycle_available) OVER w AS bikes_before, lag(bicycle_docks_available) OVER w AS docks_before
+  FROM fact WINDOW w AS (PARTITION BY station_id, city_id ORDER BY created_date)
+),
+bikes AS (
+  SELECT created_date, city_id, station_id, side,
+         row_number() OVER (PARTITION BY created_date, city_id, side ORDER BY station_id) AS k
+  FROM (
+    SELECT created_date, city_id, station_id, 'needed' AS side, unnest(range(bicycle_docks_available // 2))
+    FROM steps WHERE bicycle_available = 0 AND bikes_before = 0
+    UNION ALL
+    SELECT created_date, city_id, station_id, 'given', unnest(range(bicycle_available // 2))
+    FROM steps WHERE bicycle_docks_available = 0 AND docks_before = 0)
+)
+SELECT coalesce(g.created_date, n.created_date) AS created_date, coalesce(g.city_id, n.city_id) AS city_id,
+       g.station_id AS from_station, n.station_id AS to_station, count(*) AS bikes
+FROM (SELECT * FROM bikes WHERE side = 'given') g
+FULL JOIN (SELECT * FROM bikes WHERE side = 'needed') n
+  ON g.created_date = n.created_date AND g.city_id = n.city_id AND g.k = n.k
+GROUP BY ALL""".replace("\n, steps", ", steps", 1)
+
+# Runs end where the day before lacks the station or has another count.
+STATION_IDLE_SPANS = _ALL + """
+, days AS (SELECT DISTINCT created_date, dense_rank() OVER (ORDER BY created_date) AS n FROM statement_hist),
+marked AS (
+  SELECT s.*, d.n, coalesce(lag(d.n) OVER w = d.n - 1 AND lag(bicycle_available) OVER w = bicycle_available, false) AS same
+  FROM statement_hist s JOIN days d USING (created_date) WINDOW w AS (PARTITION BY station_id ORDER BY created_date)
+),
+runs_of AS (SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY station_id ORDER BY created_date) AS run FROM marked)
+SELECT station_id, min(created_date) AS first_day, max(created_date) AS last_day, count(*) AS load_days,
+       any_value(bicycle_available) AS bicycle_available, count(DISTINCT last_statement_date) AS reading_dates
+FROM runs_of WHERE bicycle_available IS NOT NULL GROUP BY station_id, run HAVING count(*) > 1""".replace(
+    "\n, days", ", days", 1)
+
+READING_LAG_BY_FEED = """
+WITH lags AS (
+  SELECT feed, CAST(fetched_at AS DATE) AS day,
+         CAST(floor(epoch(timezone('Europe/Paris', fetched_at)) - epoch(TRY_CAST(reading AS TIMESTAMPTZ))) AS BIGINT) AS lag
+  FROM (SELECT 'paris' AS feed, fetched_at, duedate AS reading FROM paris_station_rows
+        UNION ALL SELECT 'nantes', fetched_at, last_update FROM nantes_station_rows)
+)
+SELECT feed, day, count(lag) AS readings, count(*) - count(lag) AS unknown, min(lag) AS min_lag,
+       quantile_disc(lag, 0.5) AS p50_lag, quantile_disc(lag, 0.9) AS p90_lag, quantile_disc(lag, 0.99) AS p99_lag,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag >= 86400) AS day_old
+FROM lags GROUP BY feed, day"""
+
+# The feeds nest objects one level deep.
+PAYLOAD_FIELD_PROFILE = "WITH " + _LANDED + """
+, records AS (
+  SELECT feed, landing_day, unnest(json_extract(trim(body), '$[*]')) AS r FROM checked WHERE verdict = 'records'
+),
+outer_fields AS (SELECT feed, landing_day, r, unnest(json_keys(r)) AS k FROM records),
+typed AS (SELECT feed, landing_day, k AS field, r -> k AS v FROM outer_fields),
+leaves AS (
+  SELECT * FROM typed WHERE json_type(v) <> 'OBJECT'
+  UNION ALL
+  SELECT feed, landing_day, field || '.' || k, v -> k
+  FROM (SELECT *, unnest(json_keys(v)) AS k FROM typed WHERE json_type(v) = 'OBJECT')
+),
+kinds AS (
+  SELECT *, CASE json_type(v) WHEN 'NULL' THEN NULL WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+                 WHEN 'VARCHAR' THEN 'string' ELSE 'number' END AS kind FROM leaves
+)
+SELECT d.feed, d.landing_day, f.field, d.records, count(k.field) AS present,
+       count(*) FILTER (WHERE k.field IS NOT NULL AND k.kind IS NULL) AS nulls,
+       coalesce(list_sort(list(DISTINCT k.kind) FILTER (WHERE k.kind IS NOT NULL)), []) AS types
+FROM (SELECT feed, landing_day, count(*) AS records FROM records GROUP BY ALL) d
+JOIN (SELECT DISTINCT feed, field FROM leaves) f ON f.feed = d.feed
+LEFT JOIN kinds k ON k.feed = d.feed AND k.landing_day = d.landing_day AND k.field = f.field
+GROUP BY ALL"""
+
+# Every fact of a station against every lost reading.
+RECOVERED_FACTS = _ALL + """
+SELECT s.station_id, s.created_date, f.city_id, f.created_date AS city_date, s.bicycle_docks_available,
+       s.bicycle_available, s.last_statement_date
+FROM (SELECT * FROM statement_hist ANTI JOIN fact USING (station_id, created_date)) s
+LEFT JOIN fact f ON f.station_id = s.station_id
+QUALIFY row_number() OVER (PARTITION BY s.station_id, s.created_date
+  ORDER BY abs(f.created_date - s.created_date), f.created_date, f.city_id) = 1"""

@@ -7,27 +7,32 @@ known city, stamped with the day of the run that produced it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.columns import load_day, valid_city_code
 from velostat.operators.latest import latest_per_key
-from velostat.plans.consolidate import DIM_STATION_COLUMNS, latest_day
+from velostat.plans.consolidate import DIM_CITY_COLUMNS, DIM_STATION_COLUMNS, latest_day
 
 FACT_COLUMNS = ("station_id", "city_id", "bicycle_docks_available", "bicycle_available",
                 "last_statement_date", "created_date")
 
 
+def dated_dimension(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per id, ``columns`` from its newest history row, and that row's day as ``set_on``."""
+    return latest_per_key(history.select(*columns, F.col("created_date").alias("set_on")), ["id"], F.col("set_on"))
+
+
 def dim_city(city_hist: DataFrame) -> DataFrame:
     """Per commune id, name and population from its newest history row."""
-    picked = latest_per_key(city_hist, ["id"], F.col("created_date"))
-    return picked.select("id", "name", "nb_inhabitants")
+    return dated_dimension(city_hist, DIM_CITY_COLUMNS).drop("set_on")
 
 
 def dim_station(station_hist: DataFrame) -> DataFrame:
     """Per station id, its descriptive columns from its newest history row."""
-    picked = latest_per_key(station_hist, ["id"], F.col("created_date"))
-    return picked.select(*DIM_STATION_COLUMNS)
+    return dated_dimension(station_hist, DIM_STATION_COLUMNS).drop("set_on")
 
 
 def dim_station_as_of(station_hist: DataFrame, day: str) -> DataFrame:
@@ -70,7 +75,12 @@ def city_first_listed(commune_rows: DataFrame) -> DataFrame:
 
 
 def fact_over_runs(poll_recs: DataFrame, commune_rows: DataFrame) -> DataFrame:
-    """The fact table after applying every run in time order, computed at once.
+    """The fact table after applying every run in time order."""
+    return sourced_facts(poll_recs, commune_rows).select(*FACT_COLUMNS)
+
+
+def sourced_facts(poll_recs: DataFrame, commune_rows: DataFrame) -> DataFrame:
+    """The fact table after every run, computed at once, with the poll (``fetched_at``) each row is from.
 
     A run at time t writes, for each station in the day's statement history,
     a fact row when the station's current record names a city that the
@@ -79,8 +89,8 @@ def fact_over_runs(poll_recs: DataFrame, commune_rows: DataFrame) -> DataFrame:
     its next poll that day, so it produces a row exactly when its city was
     first listed that day before that next poll (or at all, for the day's
     last poll carrying it). The surviving row per key is the one from the
-    latest such poll. Every run carries all three feeds (run validation), so
-    each history's greatest day during a run is the run's day.
+    latest such poll. Only accepted runs may be passed: they carry all three
+    feeds, so each history's greatest day during a run is the run's day.
     """
     nxt = Window.partitionBy("id", "created_date").orderBy("fetched_at")
     # The next poll ends a record's time also where that poll names no valid city.
@@ -100,5 +110,4 @@ def fact_over_runs(poll_recs: DataFrame, commune_rows: DataFrame) -> DataFrame:
         "created_date",
         "fetched_at",
     )
-    kept = latest_per_key(rows, ["station_id", "city_id", "created_date"], F.col("fetched_at"))
-    return kept.select(*FACT_COLUMNS)
+    return latest_per_key(rows, ["station_id", "city_id", "created_date"], F.col("fetched_at"))

@@ -7,34 +7,47 @@ tables it needs from ``folder`` and builds its answer lazily.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.functions.columns import load_day
 from velostat.plans import consolidate as C
 from velostat.plans import learn as LR
+from velostat.plans import monitoring as MO
 from velostat.plans import pipeline as P
 from velostat.plans import quality as Q
 from velostat.plans import reports as R
+from velostat.plans import service as SV
 from velostat.plans import star as S
 from velostat.plans.feeds import NANTES, PARIS
 from velostat.plans.model import WarehouseModel
+from velostat.plans.responses import fact_lineage as lineage
+from velostat.plans.responses import load_responses
+from velostat.plans.sql_views import DEFAULT_WAREHOUSE_SQL, run_sql
 from velostat.session import fresh_folder
 from velostat.sources import landing as L
-from velostat.streaming import ingest as ST
-from velostat.sources.tables import FEED_FETCHES, read_raw, read_table
+from velostat.sources import warehouse as W
+from velostat.sources.published import PublishedStore
+from velostat.sources.tables import FEED_FETCHES, PARIS_ROWS, RUN_RESPONSES, read_raw, read_table
 from velostat.sources.warehouse import Warehouse
-from velostat.plans.sql_views import DEFAULT_WAREHOUSE_SQL, run_sql
+from velostat.streaming import ingest as ST
 
 
 def _model(spark: SparkSession, folder: str) -> WarehouseModel:
     return WarehouseModel.from_folder(spark, folder)
 
 
+def _written(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` inserted into ``table`` of a new warehouse, as read back from it."""
+    return Warehouse(spark, fresh_folder(spark, "warehouse")).insert_or_replace(table, rows)
+
+
 # ------------------------------------------------------------------ histories
 
 def city_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated commune history: one row per commune code and load day."""
-    return _model(spark, folder).city_history
+    return _written(spark, W.CITY_HISTORY, _model(spark, folder).city_history)
 
 
 def city_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,36 +57,32 @@ def city_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stations_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll of the code-keyed feed, one station record per station."""
-    from velostat.plans.consolidate import station_batch
-    return station_batch(_model(spark, folder).feed_batch(PARIS))
+    return _model(spark, folder).station_batch(PARIS)
 
 
 def stations_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll of the name-keyed feed, station records with resolved city codes."""
-    from velostat.plans.consolidate import station_batch
-    return station_batch(_model(spark, folder).feed_batch(NANTES))
+    return _model(spark, folder).station_batch(NANTES)
 
 
 def statements_paris(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll of the code-keyed feed, one availability reading per station."""
-    from velostat.plans.consolidate import statement_batch
-    return statement_batch(_model(spark, folder).feed_batch(PARIS))
+    return _model(spark, folder).statement_batch(PARIS)
 
 
 def statements_nantes(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll of the name-keyed feed, one availability reading per station."""
-    from velostat.plans.consolidate import statement_batch
-    return statement_batch(_model(spark, folder).feed_batch(NANTES))
+    return _model(spark, folder).statement_batch(NANTES)
 
 
 def station_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated station history of both feeds, one row per station and load day."""
-    return _model(spark, folder).station_history
+    return _written(spark, W.STATION_HISTORY, _model(spark, folder).station_history)
 
 
 def statement_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated history of availability readings, one row per station and load day."""
-    return _model(spark, folder).statement_history
+    return _written(spark, W.STATEMENT_HISTORY, _model(spark, folder).statement_history)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +99,12 @@ def station_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_city(spark: SparkSession, folder: str) -> DataFrame:
     """City dimension: latest values of every commune ever loaded."""
-    return _model(spark, folder).dim_city
+    return _written(spark, W.DIM_CITY, S.dated_dimension(_model(spark, folder).city_history, C.DIM_CITY_COLUMNS))
 
 
 def dim_station(spark: SparkSession, folder: str) -> DataFrame:
     """Station dimension of both feeds: latest values, retired stations kept."""
-    return _model(spark, folder).dim_station
+    return _written(spark, W.DIM_STATION, S.dated_dimension(_model(spark, folder).station_history, C.DIM_STATION_COLUMNS))
 
 
 def dim_station_as_of(spark: SparkSession, folder: str, day: str = "2024-10-31") -> DataFrame:
@@ -110,7 +119,7 @@ def fact_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after every run, each run inserting or replacing its rows."""
-    return _model(spark, folder).fact
+    return _written(spark, W.FACT, _model(spark, folder).fact)
 
 
 # ------------------------------------------------------------------ reports
@@ -119,7 +128,7 @@ def docks_by_city(spark: SparkSession, folder: str,
                   cities=R.DEFAULT_CITIES) -> DataFrame:
     """Free docks per named city on the latest load day."""
     m = _model(spark, folder)
-    return R.docks_by_city(m.fact, m.latest_station_day, m.dim_city, cities)
+    return R.docks_by_city(m.latest_day.fact, m.latest_station_day, m.dim_city, cities)
 
 
 def bikes_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +213,7 @@ def status_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct stations per commune code and day of the raw code-keyed feed."""
-    return R.approx_distinct_stations(_model(spark, folder).paris_rows)
+    return R.approx_distinct_stations(read_table(spark, folder, PARIS_ROWS))
 
 
 def approx_bikes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,8 +224,10 @@ def approx_bikes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records without their key, per table and poll."""
-    return Q.null_violations(_model(spark, folder).raws)
+    """Raw records without their key, per table and poll; they are also written apart, each as it came."""
+    raws = read_raw(spark, folder)
+    Q.quarantined_union(raws).write.parquet(fresh_folder(spark, "quarantine"))
+    return Q.null_violations(raws)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,8 +264,7 @@ def _fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the latest successful body per feed, day and page into a fresh store."""
-    store = fresh_folder(spark, "landed")
-    return L.land(spark, _fetches(spark, folder), store)
+    return L.land(_fetches(spark, folder), PublishedStore(spark, fresh_folder(spark, "landed")))
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,36 +306,65 @@ def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stored warehouse
 
-def daily_load(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
-    """Load one day (default: the latest) on top of all earlier days; its fact rows.
+def _replayed(spark: SparkSession, raws: dict[str, DataFrame], **options: int) -> Warehouse:
+    """A new warehouse with every day of ``raws`` loaded."""
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    P.replay(raws, wh, **options)
+    return wh
 
-    The earlier days are written in one set-based pass, then the day itself
-    goes through the daily load with all its checks.
-    """
+
+def daily_load(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
+    """Load one day (default: the latest) on top of all earlier days; its fact rows."""
     raws = read_raw(spark, folder)
     days = P.load_days(raws)
     target = dt.date.fromisoformat(day) if day else days[-1]
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    earlier = [d for d in days if d < target]
-    if earlier:
-        P.seed(spark, raws, wh, earlier[-1])
-    return P.daily_load(spark, raws, wh, target)
+    P.derive_in_order(raws, wh, [d for d in days if d < target], days_at_once=len(days))
+    return P.daily_load(raws, wh, target)
 
 
 def backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the warehouse from all raw polls, day by day in order; table sizes."""
-    raws = read_raw(spark, folder)
+    """Rebuild the warehouse from all raw polls, in the order of their days; table sizes."""
+    return P.table_sizes(_replayed(spark, read_raw(spark, folder)))
+
+
+def landed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse from the bodies that each run received; the fact table."""
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    P.replay(spark, raws, wh)
-    return P.table_sizes(spark, wh)
+    return load_responses(read_table(spark, folder, RUN_RESPONSES), wh)
+
+
+def fact_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The response and record that each fact row came from."""
+    return lineage(read_table(spark, folder, RUN_RESPONSES))
+
+
+def late_day_load(spark: SparkSession, folder: str, day: str = "2024-11-02") -> DataFrame:
+    """Load a missed ``day`` below later ones; how many rows of each table that adds, removes and changes."""
+    raws = read_raw(spark, folder)
+    late = dt.date.fromisoformat(day)
+    wh = _replayed(spark, {name: rows.where(load_day() != late) for name, rows in raws.items()}, days_at_once=1000)
+    before = wh.at(wh.version)
+    P.replay(raws, wh)
+    return P.table_changes(before, wh)
+
+
+def run_withdrawal(spark: SparkSession, folder: str, runs: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Take ``runs`` back out of the loaded warehouse; every fact row this changes.
+
+    By default these are the last run of the latest day with several runs, and
+    the last run of all.
+    """
+    raws = read_raw(spark, folder)
+    wh = _replayed(spark, raws, days_at_once=1000)
+    before = wh.at(wh.version)
+    P.withdraw(raws, wh, P.last_runs(raws) if runs is None else runs)
+    return P.fact_changes(before, wh)
 
 
 def warehouse_sql(spark: SparkSession, folder: str, sql: str | None = None) -> DataFrame:
     """Run SQL over the six warehouse tables registered under their names."""
-    raws = read_raw(spark, folder)
-    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    days = P.load_days(raws)
-    P.seed(spark, raws, wh, days[-1])
+    wh = _replayed(spark, read_raw(spark, folder), days_at_once=1000)
     return run_sql(spark, wh, sql or DEFAULT_WAREHOUSE_SQL)
 
 
@@ -340,16 +379,49 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the poll tables into the histories; the final statement history."""
     ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-ingest"))
     ingest.run(folder)
-    return ingest.statement_history()
+    return ingest.warehouse.table(W.STATEMENT_HISTORY)
 
 
 def docks_by_city_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily free docks per city kept current while polls stream in."""
-    ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-docks"), with_facts=True)
+    ingest = ST.FeedIngest(spark, fresh_folder(spark, "stream-docks"))
     ingest.run(folder)
     return ingest.daily_figures()
 
 
+# ------------------------------------------------------------------ service and monitoring
+
+def nearest_alternative_station(spark: SparkSession, folder: str) -> DataFrame:
+    """For each empty or full station and day, the nearest other one with a bike or a free dock."""
+    return SV.nearest_alternatives(_model(spark, folder).day_readings)
+
+
+def station_rebalancing_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which bikes a crew would move, per city and day."""
+    return SV.rebalancing_moves(_model(spark, folder).fact)
+
+
+def recovered_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that never reached the fact, with the city their station had on its nearest other day."""
+    m = _model(spark, folder)
+    return SV.recovered_facts(C.statement_history_from(m.shared_day_records), m.fact)
+
+
+def station_idle_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of load days on which a station's bike count did not change."""
+    return MO.idle_spans(_model(spark, folder).statement_history)
+
+
+def reading_lag_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """How old readings were when polled, per feed and day."""
+    return MO.reading_lags(read_raw(spark, folder))
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON field of the landed records, per feed and day."""
+    return MO.field_profile(L.landed_cells(_fetches(spark, folder)))
+
+
 # ------------------------------------------------------------------ learning
 
 def bikes_forecast(spark: SparkSession, folder: str) -> DataFrame:

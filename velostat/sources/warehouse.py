@@ -1,31 +1,26 @@
-"""Parquet storage of the six warehouse tables under one root folder.
-
-Layout below ``root``::
-
-    consolidate_city/created_date=D/            city history
-    consolidate_station/created_date=D/         station history
-    consolidate_station_statement/created_date=D/
-    fact_station_statement/created_date=D/      fact
-    dim_city/as_of=D/                           city dimension after day D
-    dim_station/as_of=D/                        station dimension after day D
-    name_lookup/as_of=D/                        commune-name lookup after day D
-    quarantine/load_day=D/                      raw records no table accepts
-    loaded/day=D/                               written last: day D is complete
-
-Every write replaces whole partitions of one day (dynamic partition
-overwrite), so repeating a day's load rewrites the same partitions with the
-same rows. Dimensions are kept as one snapshot per loaded day: readers take
-the snapshot of the latest completed day, so a load stopped half-way never
-exposes a half-written dimension.
+"""The six warehouse tables, stored as Parquet under one root folder.
+
+The histories and the fact are stored by ``created_date``, the dimensions
+whole. A load writes everything it changes and then publishes it with one
+marker (see ``velostat.sources.published``), so readers find the state before
+the load or the one after it, and never a part of it. Beside the six tables
+lie ``refused_runs``, ``quarantine`` and ``withdrawn_runs``.
+
+Dimension rows also carry ``set_on``, the load day of their values, which
+tells whether a day loaded late may replace them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.sources.tables import read_if_written
+from velostat.operators.merge import upsert
+from velostat.sources.published import Changes, PublishedStore
 
 CITY_HISTORY = "consolidate_city"
 STATION_HISTORY = "consolidate_station"
@@ -69,9 +64,11 @@ SCHEMAS = {
         T.StructField("status", T.StringType()), T.StructField("capacitty", T.IntegerType())]),
 }
 
-LOOKUP_SCHEMA = T.StructType([
-    T.StructField("name_key", T.StringType()), T.StructField("city_code", T.StringType()),
-    T.StructField("set_on", T.DateType())])
+REFUSED_RUNS = "refused_runs"
+QUARANTINE = "quarantine"
+WITHDRAWN_RUNS = "withdrawn_runs"
+LOADED = "loaded"
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("fetched_at", T.TimestampNTZType())])
 
 KEYS = {
     CITY_HISTORY: ("id", "created_date"),
@@ -83,105 +80,67 @@ KEYS = {
 }
 
 HISTORY_TABLES = (CITY_HISTORY, STATION_HISTORY, STATEMENT_HISTORY, FACT)
-SNAPSHOT_TABLES = (DIM_CITY, DIM_STATION)
-
-
-class Warehouse:
-    """The six tables of one warehouse root, read and written as Parquet."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    # ------------------------------------------------------------------ reads
-
-    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        return read_if_written(self.spark, path, schema)
-
-    def loaded_days(self) -> list:
-        """Days whose load completed, oldest first (one small row per day)."""
-        done = self._read(f"{self.root}/loaded", "done boolean, day date")
-        if done is None:
-            return []
-        return sorted(r["day"] for r in done.select("day").distinct().collect())
-
-    def empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[table])
-
-    def history(self, table: str, up_to=None) -> DataFrame:
-        """A dated table, empty when absent; ``up_to`` prunes partitions after that day."""
-        schema = SCHEMAS[table]
-        df = self._read(self.path(table), schema)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        df = df.select(*schema.fieldNames())
-        if up_to is not None:
-            df = df.where(F.col("created_date") <= F.lit(up_to).cast("date"))
-        return df
-
-    def snapshot(self, table: str, day=None) -> DataFrame:
-        """A dimension as of ``day`` (default: the latest completed day); empty if none."""
-        schema = SCHEMAS[table]
-        if day is None:
-            days = self.loaded_days()
-            day = days[-1] if days else None
-        if day is None:
-            return self.spark.createDataFrame([], schema)
-        df = self._read(f"{self.path(table)}/as_of={day}", schema)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames())
-
-    def day_partition(self, table: str, day) -> DataFrame | None:
-        """One day's partition of a dated table, or None when it was never written."""
-        schema = SCHEMAS[table]
-        part = T.StructType([f for f in schema.fields if f.name != "created_date"])
-        df = self._read(f"{self.path(table)}/created_date={day}", part)
-        if df is None:
-            return None
-        return df.withColumn("created_date", F.lit(str(day)).cast("date")).select(
-            *schema.fieldNames())
-
-    def lookup_snapshot(self, day) -> DataFrame:
-        """The commune-name lookup as of ``day``; empty before the first day."""
-        df = None if day is None else self._read(f"{self.root}/name_lookup/as_of={day}",
-                                                  LOOKUP_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], LOOKUP_SCHEMA)
+DIMENSIONS = {DIM_CITY: CITY_HISTORY, DIM_STATION: STATION_HISTORY}
+
+
+def day_part(day: dt.date) -> str:
+    return f"created_date={day}"
+
+
+def dated(table: str) -> T.StructType:
+    """The schema of a stored dimension: its columns and the load day of its values."""
+    return T.StructType([*SCHEMAS[table].fields, T.StructField("set_on", T.DateType())])
+
+
+class Warehouse(PublishedStore):
+    """The six tables of one warehouse root, as of one version."""
+
+    def at(self, version: int) -> Warehouse:
+        """The same warehouse as it stood after publishing ``version``."""
+        return Warehouse(self.spark, self.root, version)
+
+    def loaded_days(self) -> list[dt.date]:
+        """Days whose polls were loaded or refused, oldest first."""
+        return sorted(dt.date.fromisoformat(part.partition("=")[2]) for part in self.parts(LOADED))
+
+    def history(self, table: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """A table stored by day, or only ``days`` of it."""
+        return self.read_parts(table, SCHEMAS[table], None if days is None else {day_part(d) for d in days})
+
+    def dated_dimension(self, table: str) -> DataFrame:
+        return self.read_parts(table, dated(table))
 
     def table(self, table: str) -> DataFrame:
-        """Any of the six tables as the latest completed load left it."""
-        if table in SNAPSHOT_TABLES:
-            return self.snapshot(table)
-        days = self.loaded_days()
-        return self.history(table, days[-1] if days else None) if days else \
-            self.spark.createDataFrame([], SCHEMAS[table])
-
-    # ------------------------------------------------------------------ writes
-
-    def write_day(self, table: str, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` (dynamic partition overwrite)."""
-        (rows.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("created_date").parquet(self.path(table)))
-
-    def write_snapshot(self, table: str, rows: DataFrame, day) -> None:
-        (rows.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite")
-         .parquet(f"{self.path(table)}/as_of={day}"))
-
-    def write_quarantine(self, rows: DataFrame) -> None:
-        """Replace the quarantined records of every day that ``rows`` holds."""
-        (rows.withColumn("load_day", F.to_date("fetched_at")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_day").parquet(f"{self.root}/quarantine"))
-
-    def write_lookup(self, rows: DataFrame, day) -> None:
-        rows.select(*LOOKUP_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/name_lookup/as_of={day}")
-
-    def mark_loaded(self, *days) -> None:
-        done = self.spark.createDataFrame([(True, day) for day in days], "done boolean, day date")
-        (done.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.root}/loaded"))
+        """Any of the six tables."""
+        if table in DIMENSIONS:
+            return self.dated_dimension(table).drop("set_on")
+        return self.history(table)
+
+    def withdrawn_runs(self) -> list[dt.datetime]:
+        """Runs taken back; people name them one by one, so the list is short."""
+        return [row["fetched_at"] for row in self.read_parts(WITHDRAWN_RUNS, WITHDRAWN_SCHEMA).collect()]
+
+    def stage_days(self, table: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows of a table stored by day, unseen until published."""
+        return self.stage(table, rows.select(*SCHEMAS[table].fieldNames()).hint("rebalance", "created_date"),
+                          ["created_date"])
+
+    def insert_or_replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Insert ``rows``, or replace those with the same key; nothing is deleted. Returns the table.
+
+        Of a table stored by day, only the days that ``rows`` touches are
+        rewritten. Dimension rows carry their ``set_on``.
+        """
+        schema, by = (dated(table), []) if table in DIMENSIONS else (SCHEMAS[table], ["created_date"])
+        self.merge(table, rows.select(*schema.fieldNames()).hint("rebalance", *by), by,
+                   lambda old, new: upsert(old, new, KEYS[table]))
+        return self.table(table)
+
+    def staged(self, table: str, places: dict[str, str], parts: Collection[str] | None = None) -> DataFrame:
+        """Rows that ``stage_days`` wrote, before anybody else can read them."""
+        return self.read_parts(table, SCHEMAS[table], parts, places)
+
+    def changed_days(self, table: str, other: Warehouse) -> set[str]:
+        """The partitions of ``table`` that differ between two versions of one warehouse."""
+        mine, theirs = self.parts(table), other.parts(table)
+        return {part for part in mine.keys() | theirs.keys() if mine.get(part) != theirs.get(part)}
