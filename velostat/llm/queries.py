@@ -1,6 +1,6 @@
 """Every corpus operator applied to its whole table: ``fn(spark, folder) -> DataFrame``.
 
-``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
+``folder`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
 ``<name>.parquet``. Token ids appear here as checksums of little-endian
 unsigned 32-bit integers; the operators themselves return the ids.
 """
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm import (decontamination, near_duplicates, packing, quality_classifier, quality_rules, secret_scan,
-                          token_counts, token_files, toxicity, warc)
+from velostat.llm import (decontamination, mixing, near_duplicates, packing, quality_classifier, quality_rules, secret_scan,
+                          spelling, token_counts, token_files, toxicity, warc, whitening)
 from velostat.llm.common import read_table
 from velostat.llm.encoding import tokenizer_path
 from velostat.llm.labels import fold
@@ -89,3 +89,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of each document and whether it resembles trusted text."""
     return quality_rules.with_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the corpus with its usual spelling."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with fixed shares per source takes."""
+    return mixing.mix(read_table(spark, folder, "documents"))
