@@ -5,7 +5,8 @@ rarely a whole number. Fractions are settled in pairs: words move at random
 from one document to the other until one of them is at a whole number of
 copies. That keeps the source's words as they are, and each document's copies
 right on average. Groups of documents settle side by side, each passes on the
-one fraction that it has left, and these settle in groups again.
+one fraction that it has left, and these settle in groups again. Documents
+that hold much of their source settle first, so the others can make up for it.
 
 All of it runs in built-in functions.
 """
@@ -30,6 +31,8 @@ HASH_BITS = 60
 # when their rounding makes up for that of much longer ones.
 LAST_BITS = 2
 EXACT = 1e-9
+# Documents with more than one in so many of their source's words settle before all others.
+LONG_SHARE = 64
 ITEM = "struct<h:bigint,doc_id:bigint,source:int,size:bigint,copies:int,part:double>"
 
 
@@ -134,14 +137,26 @@ def mix(docs: DataFrame) -> DataFrame:
     sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), docs["source"].cast("string").alias("source"),
                                F.regexp_count(whole_text(docs), F.lit(WORD)).cast("long").alias("size")), "sizes")
     targets = stored(source_targets(sizes), "targets")
-    found = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    docs_of = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    is_long = F.col("size") * LONG_SHARE > F.col("source_size")
+    long = stored(_taken(docs_of.where(is_long), F.try_divide("target", "source_size"), LONG_SHARE), "long")
+    # What the long documents took too much or too little of, the others make up for.
+    used = long.groupBy("source_no").agg(F.sum("size").alias("long_size"), F.sum("taken").alias("long_taken"))
+    others = docs_of.where(~is_long).join(used, "source_no", "left")
+    rest = F.try_divide(F.col("target") - F.coalesce("long_taken", F.lit(0)),
+                        F.col("source_size") - F.coalesce("long_size", F.lit(0)))
+    copies = F.when(F.col("size") > 0, F.least(F.greatest(rest, F.lit(0.0)), F.lit(float(MOST_COPIES)))).otherwise(0.0)
+    return _taken(others, copies, sizes.count()).unionByName(long).join(targets, "source_no").select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def _taken(docs: DataFrame, copies: Column, count: int) -> DataFrame:
+    """``source_no``, ``doc_id``, ``size`` and the words ``taken``, for ``copies`` to expect; ``count`` as in ``settled_copies``."""
     h = F.shiftrightunsigned(F.xxhash64("doc_id", "size", "source_no"), 64 - HASH_BITS)
-    whole = F.floor(copies + EXACT).cast("int")
-    items = found.select(h.alias("h"), "doc_id", F.col("source_no").alias("source"), "size", whole.alias("copies"),
-                         F.greatest(copies - whole, F.lit(0.0)).alias("part"))
-    is_open = (F.col("part") > EXACT) & (F.col("size") > 0)
-    settled = settled_copies(items.where(is_open), sizes.count()).unionByName(items.where(~is_open).withColumn("part", F.lit(0.0)))
-    taken = (F.col("size") * (F.col("copies") + F.round("part"))).cast("long")
-    return settled.withColumnRenamed("source", "source_no").join(targets, "source_no").select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"))
+    items = docs.select(h.alias("h"), "doc_id", F.col("source_no").alias("source"), "size", copies.alias("expected")).select(
+        "*", F.floor(F.col("expected") + EXACT).cast("int").alias("copies"))
+    items = items.withColumn("part", F.greatest(F.col("expected") - F.col("copies"), F.lit(0.0))).drop("expected")
+    is_open = F.col("part") > EXACT
+    settled = settled_copies(items.where(is_open), count).unionByName(items.where(~is_open))
+    return settled.select(F.col("source").alias("source_no"), "doc_id", "size",
+                          (F.col("size") * (F.col("copies") + F.round("part"))).cast("long").alias("taken"))
