@@ -107,7 +107,7 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per distinct text with words: its hash, its band keys, signature and sorted shingles."""
+    """Per row whose text has words: the text's hash, band keys, signature and sorted shingles."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
@@ -128,8 +128,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                     ["text_id", "bands", "signature", "shingles"])
 
     return (docs.select("text_id", "text")
-            .mapInArrow(sketch, "text_id long, bands array<long>, signature binary, shingles binary")
-            .groupBy("text_id").agg(*[F.first(c).alias(c) for c in ("bands", "signature", "shingles")]))
+            .mapInArrow(sketch, "text_id long, bands array<long>, signature binary, shingles binary"))
 
 
 @F.pandas_udf(T.BooleanType())
@@ -147,30 +146,49 @@ def _agreeing(pairs: DataFrame, known: DataFrame, column: str, agree) -> DataFra
     """Of the pairs (``a``, ``b``), those whose values of ``column`` agree."""
     left = known.select(F.col("text_id").alias("a"), F.col(column).alias("of_a"))
     right = known.select(F.col("text_id").alias("b"), F.col(column).alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(agree("of_a", "of_b")).select("a", "b")
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(agree("of_a", "of_b")).select("a", "b")
 
 
-def _near_duplicates(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+def _that_share_buckets(sketched: DataFrame, members: DataFrame) -> DataFrame:
+    """``text_id``, ``signature`` and ``shingles`` of each text among ``members``.
+
+    This is the only time that the sketches of all texts are shuffled. All
+    later steps take these, the few that can have near duplicates.
+    """
+    met = members.select("text_id").distinct()
+    return stored(sketched.select("text_id", "signature", "shingles").join(met.hint("merge"), "text_id", "left_semi")
+                  .groupBy("text_id").agg(*[F.first(c).alias(c) for c in ("signature", "shingles")]), "candidate-texts")
+
+
+def _near_duplicates(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Of the pairs (``a``, ``b``) of texts, those that are near duplicates."""
     pairs = stored(pairs.distinct(), "candidates")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    known = stored(sketched.select("text_id", "signature", "shingles").join(met, "text_id"), "candidate-texts")
     close = stored(_agreeing(pairs, known, "signature", _signatures_agree), "close-pairs")
     return stored(_agreeing(close, known, "shingles", _texts_agree), "links")
 
 
 def _bucketed(entries: DataFrame) -> DataFrame:
-    """Entries of buckets that hold several groups, with the bucket's size and a text of two of its groups."""
+    """Entries of buckets that hold several groups, with the bucket's size and its ``ends``.
+
+    These are a text of two of its groups, and its hub: the text that shares
+    its buckets with most others. An original meets more texts than its edited
+    copies do, so copies that resemble only the original are compared with it.
+    """
     member = F.struct("group", "text_id")
     buckets = stored(entries.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last"),
                                                 F.count(F.lit(1)).alias("size"))
                      .where(F.col("first.group") < F.col("last.group")), "buckets")
-    return stored(entries.join(buckets, "key"), "bucket-members")
+    members = stored(entries.join(buckets, "key"), "bucket-members")
+    reach = members.groupBy("text_id").agg(F.sum("size").alias("reach"))
+    hubs = (members.select("key", "group", "text_id").join(reach, "text_id")
+            .groupBy("key").agg(F.max_by(member, F.struct("reach", "text_id")).alias("hub")))
+    return stored(members.join(hubs, "key").select(*entries.columns, "size", F.array("first", "last", "hub").alias("ends")),
+                  "bucket-members")
 
 
 def _pairs_with_ends(members: DataFrame) -> DataFrame:
-    """Each text with the first and the last text of its bucket, where these are of other groups."""
-    ends = members.select("group", "text_id", F.explode(F.array("first", "last")).alias("end"))
+    """Each text with the ends of its bucket, where these are of other groups."""
+    ends = members.select("group", "text_id", F.explode("ends").alias("end"))
     return (ends.where(F.col("group") != F.col("end.group"))
             .select(F.least("text_id", "end.text_id").alias("a"), F.greatest("text_id", "end.text_id").alias("b")))
 
@@ -223,26 +241,27 @@ def grouped_texts(sketched: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     """``node`` and ``component`` of every text that has near duplicates.
 
     Texts that share a band meet in its bucket. First each text is compared
-    with two texts of its bucket, which joins most near duplicates into
+    with up to three texts of its bucket, which joins most near duplicates into
     groups. After that only texts of different groups are compared: every such
     pair in buckets of at most ``small`` texts. Texts of larger buckets that
     still hold several groups are compared if they share one of their rarest
     shingles, as all near duplicates do. A long passage that many texts
     share then makes no pairs.
     """
-    members = _bucketed(stored(sketched.select("text_id", F.explode("bands").alias("key"))
+    members = _bucketed(stored(sketched.select("text_id", F.explode("bands").alias("key")).distinct()
                                .withColumn("group", F.col("text_id")), "bands"))
-    groups = connected_components(_near_duplicates(_pairs_with_ends(members), sketched))
-    # In a bucket of three texts, the two ends have met all others.
+    known = _that_share_buckets(sketched, members)
+    groups = connected_components(_near_duplicates(_pairs_with_ends(members), known))
+    # In a bucket of three texts, the first and the last have met all others.
     members = _bucketed(stored(_regrouped(members.where(F.col("size") > 3), groups), "bands"))
     many = members.where(F.col("size") > small)
     pairs = _across_groups(members.where(F.col("size") <= small)).unionByName(_pairs_with_ends(many))
-    groups = _merged(groups, _near_duplicates(pairs, sketched))
+    groups = _merged(groups, _near_duplicates(pairs, known))
     if many.isEmpty():
         return groups
     left = _bucketed(stored(_regrouped(many, groups), "bands")).select("text_id", "group").distinct()
-    rare = stored(rarest_shingles(sketched.join(left, "text_id")), "rarest-shingles")
-    return _merged(groups, _near_duplicates(_across_groups(_bucketed(rare)), sketched))
+    rare = stored(rarest_shingles(known.join(left, "text_id")), "rarest-shingles")
+    return _merged(groups, _near_duplicates(_across_groups(_bucketed(rare)), known))
 
 
 def text_groups(docs: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
