@@ -87,7 +87,8 @@ def with_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     trusted = known_labels(labels, "quality").where("label = 1").select("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(docs))
-    ratios = log_ratios(gram_counts(texts.join(trusted, "doc_id")), gram_counts(texts))
+    # Labels outgrow any broadcast with the corpus, so the plan is the same at every size.
+    ratios = log_ratios(gram_counts(texts.join(trusted.hint("merge"), "doc_id")), gram_counts(texts))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
     measured = texts.select(
         "doc_id", _words(F.col("text")).alias("words"),
