@@ -14,7 +14,7 @@ from velostat.session import fresh_folder
 
 # Texts are handled in groups of about this many characters, so that the
 # vectorised steps need the same memory however many rows an Arrow batch has.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 17
 
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
