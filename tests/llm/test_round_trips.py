@@ -111,6 +111,14 @@ def test_token_counts_and_truncation(spark, docs):
     assert short[8].split() == ["word"] * 3 and short[10] == "same"
 
 
+def test_truncation_counts_decomposed_accents_once(spark):
+    texts = spark.createDataFrame([(1, "e\u0301 " * 40), (2, None)], "doc_id long, text string")
+    counted = token_counts.with_token_counts(texts, WORD)
+    budget = counted.first()["token_counts"]["n_tokens"]
+    kept = {r["doc_id"]: r["text"] for r in token_counts.truncated(counted, budget).collect()}
+    assert kept == {1: "é " * 40, 2: None}
+
+
 def test_archives_keep_each_payload_once(spark, docs):
     long, other = "page " * 300, "\r\n\r\nWARC/1.1\r\n" * 100
     html = {1: long, 2: long, 3: long, 4: "small", 5: "small", 6: None, 7: other, 8: "é" * 600}

@@ -179,10 +179,13 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text")
 
 
 def truncated(docs: DataFrame, budget: int, text: str = "text") -> DataFrame:
-    """``docs``, as ``with_token_counts`` returned it, with each text cut to ``budget`` tokens."""
-    @F.pandas_udf("int")
-    def size(steps: pd.Series) -> pd.Series:
-        return steps.map(lambda s: characters_within(s, budget))
+    """``docs``, as ``with_token_counts`` returned it, with each text cut to ``budget`` tokens.
 
-    composed = F.normalize(text, F.lit("NFC")) if hasattr(F, "normalize") else F.col(text)
-    return docs.withColumn(text, F.substring(composed, F.lit(1), size("token_counts.steps")))
+    The text comes back in its composed form (NFC), as it was counted. A null text stays null.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, steps: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else unicodedata.normalize("NFC", t)[:characters_within(s, budget)]
+                          for t, s in zip(texts, steps)], dtype=object)
+
+    return docs.withColumn(text, cut(text, "token_counts.steps"))
