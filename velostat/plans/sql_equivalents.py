@@ -582,3 +582,18 @@ FROM (SELECT * FROM statement_hist ANTI JOIN fact USING (station_id, created_dat
 LEFT JOIN fact f ON f.station_id = s.station_id
 QUALIFY row_number() OVER (PARTITION BY s.station_id, s.created_date
   ORDER BY abs(f.created_date - s.created_date), f.created_date, f.city_id) = 1"""
+
+# Each count other than 0 opens a group that also holds the zeros after it.
+OUTAGE_ALERTS = _ALL + """
+, counts AS (
+    SELECT id, 'no_bikes' AS kind, fetched_at, bicycle_available AS n FROM (FROM paris UNION ALL BY NAME FROM nantes)
+    UNION ALL
+    SELECT id, 'no_docks', fetched_at, bicycle_docks_available FROM (FROM paris UNION ALL BY NAME FROM nantes)),
+grouped AS (
+    SELECT *, count(*) FILTER (n <> 0) OVER (PARTITION BY id, kind ORDER BY fetched_at) AS g
+    FROM counts WHERE n IS NOT NULL),
+spans AS (
+    SELECT id, kind, min(fetched_at) FILTER (n = 0) AS started_at,
+           lead(min(fetched_at)) OVER (PARTITION BY id, kind ORDER BY g) AS ended_at, count(*) FILTER (n = 0) AS readings
+    FROM grouped GROUP BY id, kind, g)
+SELECT id AS station_id, kind, started_at, ended_at, readings FROM spans WHERE readings > 0"""

@@ -32,6 +32,7 @@ from velostat.sources.published import PublishedStore
 from velostat.sources.tables import FEED_FETCHES, PARIS_ROWS, RUN_RESPONSES, read_raw, read_table
 from velostat.sources.warehouse import Warehouse
 from velostat.streaming import ingest as ST
+from velostat.streaming.outages import OutageWatch
 
 
 def _model(spark: SparkSession, folder: str) -> WarehouseModel:
@@ -389,6 +390,13 @@ def docks_by_city_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.daily_figures()
 
 
+def outage_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """When each station ran out of bikes or free docks, and when it recovered, from streamed polls."""
+    watch = OutageWatch(spark, fresh_folder(spark, "stream-outages"))
+    watch.run(folder)
+    return watch.alerts()
+
+
 # ------------------------------------------------------------------ service and monitoring
 
 def nearest_alternative_station(spark: SparkSession, folder: str) -> DataFrame:
