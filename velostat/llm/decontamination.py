@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostat.llm.common import grouped, ids_and_texts
+from velostat.llm.common import grouped, ids_and_texts, stored
 from velostat.llm.text_hashing import mix, word_hashes
 
 PIECE_WORDS = 50
@@ -33,24 +34,42 @@ BLOCK = 32
 RUN_WORDS = 5
 LEAST_OVERLAP = 0.5
 # One index holds at most this many items, which bounds what each task keeps
-# in memory. More items make more indexes, and each document is held against all.
+# in memory. More items make more indexes, and each document is held against all,
+# one index after the other. Words are weighted by all items together.
 ITEMS_PER_INDEX = 20_000
 
 
+class Frequencies(NamedTuple):
+    """In how many pieces the terms of an index occur, in the order of their hashes, among all items."""
+
+    found: np.ndarray
+    pieces: int
+    mean_words: float
+
+
+def item_pieces(question: str | None, answer: str | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The words of an item's two parts, and its pieces; too short an item has no pieces."""
+    parts = [word_hashes([part or ""])[0] for part in (question, answer)]
+    words = np.concatenate(parts)
+    return parts, np.array_split(words, -(-len(words) // PIECE_WORDS)) if len(words) >= RUN_WORDS else []
+
+
 class ItemIndex:
-    """A BM25 index of benchmark items, given as (id, question, answer)."""
+    """A BM25 index of benchmark items, given as (id, question, answer).
+
+    Without ``among``, terms are weighted by these items alone.
+    """
 
-    def __init__(self, items: Sequence[tuple[int, str, str]]):
+    def __init__(self, items: Sequence[tuple[int, str, str]], among: Frequencies | None = None):
         self.items, pieces = [], []
         for item_id, question, answer in items:
-            parts = [word_hashes([part or ""])[0] for part in (question, answer)]
-            words = np.concatenate(parts)
-            if len(words) < RUN_WORDS:
+            parts, split = item_pieces(question, answer)
+            if not split:
                 continue
-            pieces += [(len(self.items), piece) for piece in np.array_split(words, -(-len(words) // PIECE_WORDS))]
+            pieces += [(len(self.items), piece) for piece in split]
             # A question or answer of fewer words than a run makes one run of its own length.
             sizes = [min(RUN_WORDS, len(part)) for part in parts]
-            self.items.append((item_id, len(words), *((n, runs(part, n)) for n, part in zip(sizes, parts))))
+            self.items.append((item_id, sum(map(len, parts)), *((n, runs(part, n)) for n, part in zip(sizes, parts))))
         self.piece_items = [item for item, _ in pieces]
         lengths = np.array([len(words) for _, words in pieces], float)
         counted = [np.unique(runs(words, 2), return_counts=True) for _, words in pieces]
@@ -58,8 +77,9 @@ class ItemIndex:
         counts = np.concatenate([np.zeros(0), *(c for _, c in counted)])
         owners = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in counted])
         self.terms, at, found = np.unique(terms, return_inverse=True, return_counts=True)
-        rarity = np.log(1 + (len(pieces) - found + 0.5) / (found + 0.5))[at]
-        relative = lengths[owners] / (lengths.sum() / max(1, len(lengths)) or 1)
+        among = among or Frequencies(found, len(pieces), lengths.sum() / max(1, len(lengths)))
+        rarity = np.log(1 + (among.pieces - among.found + 0.5) / (among.found + 0.5))[at]
+        relative = lengths[owners] / (among.mean_words or 1)
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative)
         weights = rarity * counts * (SATURATION + 1) / (counts + damping)
         weights /= np.bincount(owners, weights=weights, minlength=len(pieces))[owners]
@@ -173,13 +193,46 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = ids_and_texts(docs)
     shards = -(-items.count() // ITEMS_PER_INDEX)
     result = spark.createDataFrame([], LEAK_SCHEMA)
+    if not shards:
+        return result
+    parts = items.select(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)).cast("int").alias("shard"),
+                         "item_id", "question", "answer").distinct()
+    counts = stored(term_counts(parts), "item-terms")
     for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard)
-        rows = part.select("item_id", "question", "answer").distinct().orderBy("item_id", "question", "answer").collect()
-        result = result.unionByName(_leaks_of(texts, spark.sparkContext.broadcast(ItemIndex(rows))))
+        rows = parts.where(F.col("shard") == shard).drop("shard").orderBy("item_id", "question", "answer").collect()
+        index = spark.sparkContext.broadcast(ItemIndex(rows, frequencies(counts, shard)))
+        # Written now, so that only one index at a time takes up memory.
+        result = result.unionByName(stored(_leaks_of(texts, index), "leaks"))
+        index.unpersist()
     return result
 
 
+def term_counts(items: DataFrame) -> DataFrame:
+    """In how many pieces each term occurs, per shard; a null term stands for all pieces and their words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, question, answer in zip(*(column.to_pylist() for column in batch.columns)):
+                pieces = item_pieces(question, answer)[1]
+                terms = [term for piece in pieces for term in np.unique(runs(piece, 2)).view(np.int64).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard] * (len(terms) + 1), pa.int32()), pa.array([None, *terms], pa.int64()),
+                     pa.array([len(pieces)] + [1] * len(terms), pa.int64()),
+                     pa.array([sum(map(len, pieces))] + [0] * len(terms), pa.int64())], ["shard", "term", "pieces", "words"])
+
+    return (items.select("shard", "question", "answer")
+            .mapInArrow(count, "shard int, term long, pieces long, words long")
+            .groupBy("shard", "term").agg(F.sum("pieces").alias("pieces"), F.sum("words").alias("words")))
+
+
+def frequencies(counts: DataFrame, shard: int) -> Frequencies:
+    """How frequent the terms of one shard are among all items, from ``term_counts``."""
+    total = counts.where("term IS NULL").agg(F.sum("pieces").alias("pieces"), F.sum("words").alias("words")).first()
+    mine = counts.where((F.col("shard") == shard) & F.col("term").isNotNull()).select("term")
+    found = counts.join(mine, "term").groupBy("term").agg(F.sum("pieces").alias("pieces")).toPandas()
+    order = np.argsort(found["term"].to_numpy(np.int64).view(np.uint64))
+    return Frequencies(found["pieces"].to_numpy(np.int64)[order], total["pieces"], total["words"] / max(1, total["pieces"]))
+
+
 LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
