@@ -8,6 +8,7 @@ from velostat.functions.columns import is_zero_code, reading_day, strict_bigint
 from velostat.operators.merge import key_violations, upsert
 from velostat.plans import consolidate as C
 from velostat.plans.feeds import PARIS
+from velostat.plans.model import WarehouseModel
 from velostat.sources import landing as L
 
 T0 = dt.datetime(2024, 12, 2, 6, 0)
@@ -110,3 +111,19 @@ def test_payload_counts_quoted_and_junk(spark):
     assert recs[1]["stationcode"] is None and recs[1]["bad_count"] is False
     reasons = sorted(r["reason"] for r in L.payload_quarantine(cells).collect())
     assert reasons == ["bad_count", "null_key"]
+
+
+def test_station_dimension_needs_no_history(spark):
+    """The newest record of each station is found without deriving every day first."""
+    rows = [("100", name, "Paris", "75056", (2.25, 48.75), "OUI", 20, 15, 5, "2024-12-02T05:00:00+00:00", at)
+            for name, at in (("old", T0), ("new", T1 + dt.timedelta(days=1)), ("noon", T1))]
+    raws = {"paris_station_rows": paris(spark, rows),
+            "nantes_station_rows": spark.createDataFrame(
+                [("7", "quay", "Nantes", None, None, "OPEN", 9, 4, 5, None, at) for *_, at in rows], NANTES_SCHEMA),
+            "commune_rows": spark.createDataFrame([("75056", "Paris", 9, at) for *_, at in rows],
+                                                  "code string, nom string, population bigint, fetched_at timestamp_ntz")}
+    dim = WarehouseModel(raws).dim_station
+    assert sorted((r["id"], r["name"]) for r in dim.collect()) == [("NANTES-7", "quay"), ("PARIS-100", "new")]
+    plan = dim._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(stationcode" in plan and "created_date" not in plan.split("hashpartitioning(stationcode")[1][:40]
+    assert "hashpartitioning(id" not in plan

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from velostat.functions.columns import descending_nulls_last, load_day
 from velostat.operators.latest import latest_per_key
-from velostat.plans.consolidate import record_order
+from velostat.plans.consolidate import ranked_records
 from velostat.plans.feeds import STATION_FEEDS
 from velostat.sources.tables import COMMUNE_ROWS, POLL_COLUMNS, POLL_TABLES
 from velostat.sources.warehouse import Warehouse
@@ -25,7 +25,8 @@ def _one_per_poll(table: str, rows: DataFrame) -> DataFrame:
     if table == COMMUNE_ROWS:
         return latest_per_key(rows, ["fetched_at", "code"], descending_nulls_last(["population", "nom"]))
     feed = next(feed for feed in STATION_FEEDS if feed.table == table)
-    return latest_per_key(rows, ["fetched_at", feed.code], record_order(feed))
+    dated = [c for c in rows.columns if c == "created_date"]
+    return ranked_records(rows, feed, ["fetched_at", feed.code, *dated]).select(*rows.columns)
 
 
 def store_polls(wh: Warehouse, table: str, rows: DataFrame) -> list[dt.date]:
