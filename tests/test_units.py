@@ -61,6 +61,16 @@ def test_repeats_keep_latest_reading_then_greatest_columns(spark):
     assert got[0]["name"] == "B" and got[0]["bicycle_available"] == 6
 
 
+def test_last_records_of_a_day_come_with_the_polls(spark, capsys):
+    rows = [("100", name, "Paris", "75056", None, "OUI", 20, 15, 5, None, at)
+            for name, at in (("first", T0), ("last", T1), ("next day", T1 + dt.timedelta(days=1)))]
+    last = C.day_records_from_polls(C.feed_batches(paris(spark, rows), PARIS, None))
+    last.explain()
+    # A station's records of a day are shuffled once, for the polls and for the day alike.
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted(r["name"] for r in last.collect()) == ["last", "next day"]
+
+
 def test_same_day_rerun_replaces_carried_and_keeps_others(spark):
     rows = [
         ("100", "A", "Paris", "75056", (2.25, 48.75), "OUI", 20, 15, 5, "2024-12-02T05:00:00+00:00", T0),
