@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from velostat.functions.columns import is_zero_code, reading_day, strict_bigint
 from velostat.operators.merge import key_violations, upsert
 from velostat.plans import consolidate as C
+from velostat.plans import star as S
 from velostat.plans.feeds import PARIS
 from velostat.plans.model import WarehouseModel
 from velostat.sources import landing as L
@@ -137,3 +138,28 @@ def test_station_dimension_needs_no_history(spark):
     plan = dim._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(stationcode" in plan and "created_date" not in plan.split("hashpartitioning(stationcode")[1][:40]
     assert "hashpartitioning(id" not in plan
+
+
+def test_facts_are_made_where_the_polls_of_a_day_lie(spark, capsys):
+    rows = [("100", "A", "Paris", city, None, "OUI", 20, 15, bikes, None, at)
+            for city, bikes, at in (("75056", 1, T0), ("75056", 2, T1), ("93066", 3, T1 + dt.timedelta(hours=1)))]
+    register = spark.createDataFrame([("75056", T0), ("93066", T1)], "code string, fetched_at timestamp_ntz")
+    facts = S.fact_over_runs(C.feed_batches(paris(spark, rows), PARIS, None), register)
+    facts.explain()
+    # Polls outnumber the register by far, so they are shuffled once and the register travels to them.
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len([line for line in shuffles if "created_date#" in line]) == 1
+    assert sorted((r["city_id"], r["bicycle_available"]) for r in facts.collect()) == [("75056", 2), ("93066", 3)]
+
+
+def test_a_commune_counts_on_the_days_that_list_it_and_from_when_they_do(spark):
+    # Three days with two polls each; the register lacks the commune on the second, and at first on the third.
+    polls = [at + dt.timedelta(days=d) for d in range(3) for at in (T0, T1)]
+    register = spark.createDataFrame([("1", at) for at in polls] + [("2", polls[0]), ("2", polls[5])],
+                                     "code string, fetched_at timestamp_ntz")
+    rows = [(station, "A", "Paris", city, None, "OUI", 20, 15, 5, None, at)
+            for station, city, ats in (("stays", "2", polls), ("leaves", "2", polls[::2]), ("leaves", "1", polls[1::2]))
+            for at in ats]
+    facts = S.fact_over_runs(C.feed_batches(paris(spark, rows), PARIS, None), register)
+    found = {(r["station_id"], r["created_date"].day) for r in facts.where("city_id = '2'").collect()}
+    assert found == {("PARIS-stays", 2), ("PARIS-leaves", 2), ("PARIS-stays", 4)}
