@@ -10,6 +10,7 @@ from velostat.plans import consolidate as C
 from velostat.plans import star as S
 from velostat.plans.feeds import PARIS
 from velostat.plans.model import WarehouseModel
+from velostat.session import stored
 from velostat.sources import landing as L
 
 T0 = dt.datetime(2024, 12, 2, 6, 0)
@@ -163,3 +164,12 @@ def test_a_commune_counts_on_the_days_that_list_it_and_from_when_they_do(spark):
     facts = S.fact_over_runs(C.feed_batches(paris(spark, rows), PARIS, None), register)
     found = {(r["station_id"], r["created_date"].day) for r in facts.where("city_id = '2'").collect()}
     assert found == {("PARIS-stays", 2), ("PARIS-leaves", 2), ("PARIS-stays", 4)}
+
+
+def test_stored_records_lie_in_files_of_their_own_day(spark):
+    days = [dt.date(2024, 12, d) for d in (2, 3, 4)]
+    rows = spark.createDataFrame([(str(n), days[n % 3]) for n in range(12)], "id string, created_date date").coalesce(1)
+    kept = stored(rows, "records", "created_date")
+    files = kept.groupBy(F.input_file_name()).agg(F.count_distinct("created_date").alias("days")).collect()
+    assert [r["days"] for r in files] == [1, 1, 1]
+    assert sorted(map(tuple, kept.select("id", "created_date").collect())) == sorted(map(tuple, rows.collect()))
