@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from velostat import queries as q
 from velostat.functions.columns import is_zero_code, reading_day, strict_bigint
 from velostat.operators.merge import key_violations, upsert
 from velostat.plans import consolidate as C
@@ -173,3 +175,31 @@ def test_stored_records_lie_in_files_of_their_own_day(spark):
     files = kept.groupBy(F.input_file_name()).agg(F.count_distinct("created_date").alias("days")).collect()
     assert [r["days"] for r in files] == [1, 1, 1]
     assert sorted(map(tuple, kept.select("id", "created_date").collect())) == sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("report", [q.recovered_facts])
+def test_reports_shuffle_the_polls_of_each_feed_once(spark, tmp_path, capsys, report):
+    times = [T0, T1, T1 + dt.timedelta(days=1)]
+    tables = {
+        "paris_station_rows": paris(spark, [("100", "A", "Paris", "75056", (2.25, 48.75), "OUI", 20, 15, 5, None, at) for at in times]),
+        "nantes_station_rows": spark.createDataFrame(
+            [("7", "quay", "Paris", None, None, "OPEN", 9, 4, 5, None, at) for at in times], NANTES_SCHEMA),
+        "commune_rows": spark.createDataFrame([("75056", "Paris", 9, at) for at in times],
+                                              "code string, nom string, population bigint, fetched_at timestamp_ntz")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = report(spark, str(tmp_path))
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 2
+
+
+def test_records_of_a_day_are_not_sorted_before_they_are_shuffled(spark, capsys):
+    rows = paris(spark, [("100", "A", "Paris", "75056", None, "OUI", 20, 15, 5, None, T0)])
+    nantes = spark.createDataFrame([("7", "quay", "Nantes", None, None, "OPEN", 9, 4, 5, None, T0)], NANTES_SCHEMA)
+    C.day_records({"paris_station_rows": rows, "nantes_station_rows": nantes}, None).explain()
+    # A sort before the shuffle would hold a whole input file's rows in one task.
+    for feed in capsys.readouterr().out.split("Exchange hashpartitioning(")[1:]:
+        assert "Sort" not in feed.split("Scan")[0]
