@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from velostat.functions.columns import descending_nulls_last, load_day
 from velostat.operators.latest import latest_per_key
-from velostat.plans.consolidate import ranked_records
+from velostat.plans.consolidate import by_day, ranked_records
 from velostat.plans.feeds import STATION_FEEDS
 from velostat.sources.tables import COMMUNE_ROWS, POLL_COLUMNS, POLL_TABLES
 from velostat.sources.warehouse import Warehouse
@@ -25,8 +25,7 @@ def _one_per_poll(table: str, rows: DataFrame) -> DataFrame:
     if table == COMMUNE_ROWS:
         return latest_per_key(rows, ["fetched_at", "code"], descending_nulls_last(["population", "nom"]))
     feed = next(feed for feed in STATION_FEEDS if feed.table == table)
-    dated = [c for c in rows.columns if c == "created_date"]
-    return ranked_records(rows, feed, ["fetched_at", feed.code, *dated]).select(*rows.columns)
+    return ranked_records(by_day(rows, feed), feed, ["created_date", "day_part", feed.code, "fetched_at"]).select(*rows.columns)
 
 
 def store_polls(wh: Warehouse, table: str, rows: DataFrame) -> list[dt.date]:
@@ -35,7 +34,7 @@ def store_polls(wh: Warehouse, table: str, rows: DataFrame) -> list[dt.date]:
     Adding the same rows again changes nothing.
     """
     columns = T.StructType.fromDDL(POLL_COLUMNS[table]).fieldNames()
-    dated = _one_per_poll(table, rows.select(*columns)).withColumn("created_date", load_day())
+    dated = _one_per_poll(table, rows.select(*columns).withColumn("created_date", load_day()))
     wh.merge(table, dated, ["created_date"], lambda old, new: _one_per_poll(table, old.unionByName(new)))
     # One row per load day reaches the driver.
     return sorted(row["day"] for row in rows.select(F.to_date("fetched_at").alias("day")).distinct().collect())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.plans.consolidate import poll_records
+from velostat.plans.consolidate import by_day, conformed
 from velostat.plans.feeds import STATION_FEEDS, StationFeed
 from velostat.plans.polls import store_polls, stored_polls
 from velostat.sources.warehouse import Warehouse
@@ -30,14 +30,17 @@ STRETCHES_SCHEMA = T.StructType([
 
 
 def readings(polls: DataFrame, feed: StationFeed) -> DataFrame:
-    """Each count that a station reported, as a stretch of one reading."""
+    """Each count that a station reported, as a stretch of one reading.
+
+    ``polls`` holds one record per station and poll, so only the counts are shuffled.
+    """
     watched = F.explode(F.array(
         F.struct(F.lit("no_bikes").alias("kind"), F.col("bicycle_available").alias("count")),
         F.struct(F.lit("no_docks").alias("kind"), F.col("bicycle_docks_available").alias("count")))).alias("w")
-    return (poll_records(polls, feed)
-            .select(F.col("id").alias("station_id"), "created_date", F.col("fetched_at").alias("started_at"), watched)
+    return (conformed(by_day(polls.where(F.col(feed.code).isNotNull()), feed), feed, "day_part")
+            .select(F.col("id").alias("station_id"), "created_date", "day_part", F.col("fetched_at").alias("started_at"), watched)
             .where("w.count IS NOT NULL")
-            .select("created_date", "station_id", "w.kind", "started_at", F.lit(1).cast("bigint").alias("readings"),
+            .select("created_date", "day_part", "station_id", "w.kind", "started_at", F.lit(1).cast("bigint").alias("readings"),
                     (F.col("w.count") == 0).alias("empty")))
 
 
@@ -67,7 +70,7 @@ class OutageWatch:
         days = store_polls(self.warehouse, feed.table, batch)
         if days:
             polls = stored_polls(self.warehouse)[feed.table].where(F.col("created_date").isin(days)).drop("created_date")
-            found = join_stretches(readings(polls, feed), ["created_date", "station_id", "kind"])
+            found = join_stretches(readings(polls, feed), ["created_date", "day_part", "station_id", "kind"])
             places = self.warehouse.stage(
                 STRETCHES, found.withColumn("feed", F.lit(feed.name)).select(*STRETCHES_SCHEMA.fieldNames()),
                 ["created_date", "feed"])
