@@ -177,7 +177,7 @@ def test_stored_records_lie_in_files_of_their_own_day(spark):
     assert sorted(map(tuple, kept.select("id", "created_date").collect())) == sorted(map(tuple, rows.collect()))
 
 
-@pytest.mark.parametrize("report", [q.recovered_facts])
+@pytest.mark.parametrize("report", [q.recovered_facts, q.bikes_by_station])
 def test_reports_shuffle_the_polls_of_each_feed_once(spark, tmp_path, capsys, report):
     times = [T0, T1, T1 + dt.timedelta(days=1)]
     tables = {
